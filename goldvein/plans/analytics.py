@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from goldvein.functions import int_div, int_mean, month_boundaries, month_start, percent_of, year_boundaries
 from goldvein.operators.ranking import first_n, rank_at_most
-from goldvein.plans.silver import DEFAULT_AS_OF
+from goldvein.plans.gold import GOLD_RELATIONS_SQL
+from goldvein.plans.silver import DEFAULT_AS_OF, SILVER_RELATIONS_SQL
+from goldvein.plans.sqltext import with_relations
 
 # Cost bands, first match wins; anything else (NULL too) is the last band.
 COST_BANDS = (("Below 100", "<", 100), ("100-500", "<=", 500), ("500-1000", "<=", 1000))
@@ -382,3 +384,239 @@ def customer_segments(fact: DataFrame) -> DataFrame:
         value_segment(month_boundaries("first_order", F.col("last_order")), F.col("spend")).alias("customer_segment")
     )
     return _count_by(segmented, "customer_segment", "total_customers")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the analyses, written the direct way (join, then
+# group), over the star-schema relations.
+
+_STAR = SILVER_RELATIONS_SQL + GOLD_RELATIONS_SQL
+
+
+def _over_star(body: str) -> str:
+    return with_relations(body, _STAR)
+
+
+DISTINCT_COUNTRIES_SQL = _over_star("SELECT DISTINCT country FROM dim_customers ORDER BY country NULLS FIRST")
+
+PRODUCT_HIERARCHY_SQL = _over_star("""
+SELECT DISTINCT category, subcategory, product_name FROM dim_products
+ORDER BY category NULLS FIRST, subcategory NULLS FIRST, product_name NULLS FIRST
+""")
+
+ORDER_DATE_RANGE_SQL = _over_star("""
+SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(date_diff('month', min(order_date), max(order_date)) AS INTEGER) AS order_range_months
+FROM fact_sales
+""")
+
+CUSTOMER_AGE_RANGE_SQL = _over_star("""
+SELECT min(birthdate) AS oldest_birthdate, CAST(2026 - year(min(birthdate)) AS INTEGER) AS oldest_age,
+       max(birthdate) AS youngest_birthdate, CAST(2026 - year(max(birthdate)) AS INTEGER) AS youngest_age
+FROM dim_customers
+""")
+
+TOTAL_SALES_SQL = _over_star("SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM fact_sales")
+TOTAL_QUANTITY_SQL = _over_star("SELECT CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact_sales")
+AVERAGE_PRICE_SQL = _over_star(
+    "SELECT CAST(sum(price) // count(price) AS BIGINT) AS avg_price FROM fact_sales"
+)
+ORDER_LINE_COUNT_SQL = _over_star("SELECT count(order_number) AS total_orders FROM fact_sales")
+ORDER_COUNT_SQL = _over_star("SELECT count(DISTINCT order_number) AS total_orders FROM fact_sales")
+PRODUCT_COUNT_SQL = _over_star("SELECT count(product_name) AS total_products FROM dim_products")
+CUSTOMER_COUNT_SQL = _over_star("SELECT count(customer_key) AS total_customers FROM dim_customers")
+ORDERING_CUSTOMER_COUNT_SQL = _over_star(
+    "SELECT count(DISTINCT customer_key) AS total_customers FROM fact_sales"
+)
+
+KEY_METRICS_SQL = _over_star("""
+SELECT 'Total Sales' AS measure_name, CAST(sum(sales_amount) AS BIGINT) AS measure_value FROM fact_sales
+UNION ALL SELECT 'Total Quantity', CAST(sum(quantity) AS BIGINT) FROM fact_sales
+UNION ALL SELECT 'Average Price', CAST(sum(price) // count(price) AS BIGINT) FROM fact_sales
+UNION ALL SELECT 'Total Orders', count(DISTINCT order_number) FROM fact_sales
+UNION ALL SELECT 'Total Products', count(DISTINCT product_name) FROM dim_products
+UNION ALL SELECT 'Total Customers', count(customer_key) FROM dim_customers
+""")
+
+CUSTOMERS_BY_COUNTRY_SQL = _over_star("""
+SELECT country, count(*) AS total_customers FROM dim_customers GROUP BY country
+ORDER BY total_customers DESC, country NULLS FIRST
+""")
+
+CUSTOMERS_BY_GENDER_SQL = _over_star("""
+SELECT gender, count(*) AS total_customers FROM dim_customers GROUP BY gender
+ORDER BY total_customers DESC, gender NULLS FIRST
+""")
+
+PRODUCTS_BY_CATEGORY_SQL = _over_star("""
+SELECT category, count(*) AS total_products FROM dim_products GROUP BY category
+ORDER BY total_products DESC, category NULLS FIRST
+""")
+
+# Exact decimal mean: cost has two decimals, so the mean is (sum of cents) /
+# count / 100, rounded half up at six places with integer arithmetic.
+AVG_COST_BY_CATEGORY_SQL = _over_star("""
+SELECT category,
+       CAST(CAST((sum(CAST(cost * 100 AS HUGEINT)) * 20000 + sign(sum(CAST(cost * 100 AS HUGEINT))) * count(cost))
+                 // (2 * count(cost)) AS DECIMAL(38, 0)) / 1000000 AS DECIMAL(22, 6)) AS avg_cost
+FROM dim_products GROUP BY category
+ORDER BY avg_cost DESC NULLS LAST, category NULLS FIRST
+""")
+
+REVENUE_BY_CATEGORY_SQL = _over_star("""
+SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY p.category
+ORDER BY total_revenue DESC NULLS LAST, p.category NULLS FIRST
+""")
+
+REVENUE_BY_CUSTOMER_SQL = _over_star("""
+SELECT f.customer_key, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+GROUP BY f.customer_key, c.first_name, c.last_name
+ORDER BY total_revenue DESC NULLS LAST, f.customer_key
+""")
+
+ITEMS_BY_COUNTRY_SQL = _over_star("""
+SELECT c.country, CAST(sum(f.quantity) AS BIGINT) AS total_sold_items
+FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+GROUP BY c.country
+ORDER BY total_sold_items DESC NULLS LAST, c.country NULLS FIRST
+""")
+
+_REVENUE_BY_NAME = """
+SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY p.product_name
+"""
+
+TOP_PRODUCTS_SQL = _over_star(f"""
+SELECT * FROM ({_REVENUE_BY_NAME}) ORDER BY total_revenue DESC NULLS LAST, product_name NULLS FIRST LIMIT 5
+""")
+
+RANKED_PRODUCTS_SQL = _over_star(f"""
+SELECT * FROM (
+  SELECT product_name, total_revenue,
+         CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS rank_products
+  FROM ({_REVENUE_BY_NAME}))
+WHERE rank_products <= 5
+ORDER BY rank_products, product_name NULLS FIRST
+""")
+
+BOTTOM_PRODUCTS_SQL = _over_star(f"""
+SELECT * FROM ({_REVENUE_BY_NAME}) ORDER BY total_revenue ASC NULLS FIRST, product_name NULLS FIRST LIMIT 5
+""")
+
+TOP_CUSTOMERS_SQL = _over_star("""
+SELECT f.customer_key, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+GROUP BY f.customer_key, c.first_name, c.last_name
+ORDER BY total_revenue DESC NULLS LAST, f.customer_key
+LIMIT 10
+""")
+
+FEWEST_ORDER_CUSTOMERS_SQL = _over_star("""
+SELECT f.customer_key, c.first_name, c.last_name, count(DISTINCT f.order_number) AS total_orders
+FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+GROUP BY f.customer_key, c.first_name, c.last_name
+ORDER BY total_orders, f.customer_key
+LIMIT 3
+""")
+
+_MONTHLY_MEASURES = """
+CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+count(DISTINCT customer_key) AS total_customers,
+CAST(sum(quantity) AS BIGINT) AS total_quantity
+"""
+
+SALES_BY_YEAR_MONTH_SQL = _over_star(f"""
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+       {_MONTHLY_MEASURES}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+""")
+
+SALES_BY_MONTH_START_SQL = _over_star(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_date, {_MONTHLY_MEASURES}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+""")
+
+SALES_BY_MONTH_LABEL_SQL = _over_star(f"""
+SELECT strftime(order_date, '%Y-%b') AS order_date, {_MONTHLY_MEASURES}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+""")
+
+
+def _cumulative_sql(grain: str) -> str:
+    return _over_star(f"""
+SELECT order_date, total_sales,
+       CAST(sum(total_sales) OVER (ORDER BY order_date) AS BIGINT) AS running_total_sales,
+       CAST(sum(period_price) OVER (ORDER BY order_date) // count(period_price) OVER (ORDER BY order_date)
+            AS BIGINT) AS moving_average_price
+FROM (
+  SELECT CAST(date_trunc('{grain}', order_date) AS DATE) AS order_date,
+         CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+         sum(price) // count(price) AS period_price
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+ORDER BY order_date
+""")
+
+
+CUMULATIVE_SALES_SQL = _cumulative_sql("year")
+CUMULATIVE_SALES_MONTHLY_SQL = _cumulative_sql("month")
+
+PRODUCT_PERFORMANCE_SQL = _over_star("""
+SELECT order_year, product_name, current_sales, avg_sales,
+       current_sales - avg_sales AS diff_avg,
+       CASE WHEN current_sales - avg_sales > 0 THEN 'Above Avg'
+            WHEN current_sales - avg_sales < 0 THEN 'Below Avg' ELSE 'Avg' END AS avg_change,
+       py_sales, current_sales - py_sales AS diff_py,
+       CASE WHEN current_sales - py_sales > 0 THEN 'Increase'
+            WHEN current_sales - py_sales < 0 THEN 'Decrease' ELSE 'No Change' END AS py_change
+FROM (
+  SELECT order_year, product_name, current_sales,
+         CAST(sum(current_sales) OVER (PARTITION BY product_name)
+              // count(current_sales) OVER (PARTITION BY product_name) AS BIGINT) AS avg_sales,
+         lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS py_sales
+  FROM (
+    SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,
+           CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
+    FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY 1, 2))
+ORDER BY product_name NULLS FIRST, order_year
+""")
+
+# Share rounded half away from zero at two places from the exact ratio.
+CATEGORY_SHARE_SQL = _over_star("""
+SELECT category, total_sales, overall_sales,
+       CASE WHEN overall_sales <> 0 THEN CAST(round(CAST(total_sales AS DECIMAL(38, 10)) * 100 / overall_sales, 2)
+                                              AS DOUBLE) END AS percentage_of_total
+FROM (
+  SELECT category, total_sales, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales
+  FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+        FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+        GROUP BY p.category))
+ORDER BY total_sales DESC NULLS LAST, category NULLS FIRST
+""")
+
+COST_SEGMENTS_SQL = _over_star("""
+SELECT cost_range, count(*) AS total_products
+FROM (SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost <= 500 THEN '100-500'
+                  WHEN cost <= 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range
+      FROM dim_products)
+GROUP BY cost_range ORDER BY total_products DESC, cost_range
+""")
+
+CUSTOMER_SEGMENTS_SQL = _over_star("""
+SELECT customer_segment, count(*) AS total_customers
+FROM (
+  SELECT CASE WHEN lifespan >= 12 AND spend > 5000 THEN 'VIP'
+              WHEN lifespan >= 12 AND spend <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment
+  FROM (SELECT customer_key, sum(sales_amount) AS spend,
+               date_diff('month', min(order_date), max(order_date)) AS lifespan
+        FROM fact_sales GROUP BY customer_key))
+GROUP BY customer_segment ORDER BY total_customers DESC, customer_segment
+""")

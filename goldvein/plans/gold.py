@@ -158,3 +158,81 @@ def build_star(spark: SparkSession, silver: dict[str, DataFrame]) -> StarSchema:
     products = dim_products(spark, silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     return StarSchema(customers=customers, products=products, fact=fact)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the star schema, over the silver relations.
+
+DIM_CUSTOMERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(c.cst_id AS BIGINT) AS customer_key, CAST(c.cst_id AS BIGINT) AS customer_id,
+         c.cst_key AS customer_number, c.cst_firstname AS first_name, c.cst_lastname AS last_name,
+         nullif(trim(concat_ws(' ', c.cst_firstname, c.cst_lastname), ' '), '') AS customer_name,
+         coalesce(l.cntry, 'n/a') AS country,
+         coalesce(c.cst_marital_status, 'n/a') AS marital_status,
+         coalesce(nullif(c.cst_gndr, 'n/a'), nullif(d.gen, 'n/a'), 'n/a') AS gender,
+         d.bdate AS birthdate, c.cst_create_date AS create_date
+  FROM silver_customers c
+  LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS k, max(bdate) AS bdate,
+                    coalesce(max(nullif(gen, 'n/a')), 'n/a') AS gen
+             FROM silver_demographics GROUP BY 1) d ON upper(rtrim(c.cst_key, ' ')) = d.k
+  LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS k, coalesce(max(nullif(cntry, 'n/a')), 'n/a') AS cntry
+             FROM silver_locations GROUP BY 1) l ON upper(rtrim(c.cst_key, ' ')) = l.k
+  WHERE c.cst_id IS NOT NULL AND c.cst_id <> -1
+  UNION ALL
+  SELECT -1, NULL, 'UNKNOWN', 'Unknown', 'Customer', 'Unknown Customer', 'n/a', 'n/a', 'n/a', NULL, NULL)
+"""
+
+DIM_PRODUCTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(p.prd_id AS BIGINT) AS product_key, CAST(p.prd_id AS BIGINT) AS product_id,
+         p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+         coalesce(g.cat, 'n/a') AS category, coalesce(g.subcat, 'n/a') AS subcategory,
+         coalesce(g.maintenance, 'n/a') AS maintenance,
+         CAST(p.prd_cost AS DECIMAL(18, 2)) AS cost, p.prd_line AS product_line,
+         p.prd_start_dt AS start_date, CAST(NULL AS DATE) AS end_date
+  FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY upper(rtrim(prd_key, ' '))
+             ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST, cat_id DESC NULLS LAST,
+                      prd_nm DESC NULLS LAST, prd_cost DESC NULLS LAST, prd_line DESC NULLS LAST,
+                      prd_key DESC NULLS LAST) AS rn
+    FROM silver_products WHERE prd_end_dt IS NULL) p
+  LEFT JOIN (SELECT upper(rtrim(id, ' ')) AS k,
+                    coalesce(max(nullif(cat, 'n/a')), 'n/a') AS cat,
+                    coalesce(max(nullif(subcat, 'n/a')), 'n/a') AS subcat,
+                    coalesce(max(nullif(maintenance, 'n/a')), 'n/a') AS maintenance
+             FROM silver_categories GROUP BY 1) g ON upper(rtrim(p.cat_id, ' ')) = g.k
+  WHERE p.rn = 1 AND p.prd_id IS NOT NULL AND p.prd_id <> -1
+  UNION ALL
+  SELECT -1, NULL, 'UNKNOWN', 'Unknown Product', 'UNKNOWN', 'n/a', 'n/a', 'n/a', CAST(0 AS DECIMAL(18, 2)),
+         'n/a', NULL, NULL)
+"""
+
+FACT_SALES_SQL = """
+SELECT s.sls_ord_num AS order_number,
+       coalesce(p.product_key, -1) AS product_key,
+       coalesce(c.customer_key, -1) AS customer_key,
+       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
+FROM silver_sales s
+LEFT JOIN (SELECT product_key, upper(rtrim(product_number, ' ')) AS k FROM dim_products WHERE product_key <> -1) p
+       ON upper(rtrim(s.sls_prd_key, ' ')) = p.k
+LEFT JOIN (SELECT customer_key, customer_id FROM dim_customers WHERE customer_key <> -1) c
+       ON s.sls_cust_id = c.customer_id
+"""
+
+DASHBOARD_EXTRACT_SQL = """
+SELECT c.cst_id, c.cst_key, c.cst_firstname, c.cst_lastname, c.cst_marital_status, c.cst_gndr, c.cst_create_date,
+       d.bdate, d.gen, l.cntry
+FROM silver_customers c
+LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
+LEFT JOIN silver_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))
+ORDER BY c.cst_id
+"""
+
+GOLD_RELATIONS_SQL = (
+    ("dim_customers", DIM_CUSTOMERS_SQL),
+    ("dim_products", DIM_PRODUCTS_SQL),
+    ("fact_sales", FACT_SALES_SQL),
+)

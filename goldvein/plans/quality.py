@@ -18,7 +18,9 @@ from goldvein.operators.checks import (
     untrimmed_rows,
     untrimmed_values,
 )
-from goldvein.plans.silver import DEFAULT_AS_OF
+from goldvein.plans.gold import GOLD_RELATIONS_SQL
+from goldvein.plans.silver import DEFAULT_AS_OF, SILVER_RELATIONS_SQL
+from goldvein.plans.sqltext import with_relations
 
 # Oldest birth date considered plausible.
 EARLIEST_BIRTHDATE = "1924-01-01"
@@ -241,3 +243,104 @@ def gold_quality_checks(star, silver: dict[str, DataFrame]) -> DataFrame:
 def count_checks(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
     """Violation counts for an arbitrary set of named checks."""
     return _count_rows(results)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks, with as_of = 2026-01-01.
+
+_STAR = SILVER_RELATIONS_SQL + GOLD_RELATIONS_SQL
+
+
+def _over_star(body: str) -> str:
+    return with_relations(body, _STAR)
+
+
+CHECK_CUSTOMER_ID_SQL = _over_star("""
+SELECT cst_id, count(*) AS duplicate_count FROM silver_customers GROUP BY cst_id
+HAVING count(*) > 1 OR cst_id IS NULL
+""")
+CHECK_CUSTOMER_KEY_SPACES_SQL = _over_star(
+    "SELECT cst_key FROM silver_customers WHERE cst_key <> trim(cst_key, ' ')"
+)
+MARITAL_STATUS_VALUES_SQL = _over_star("SELECT DISTINCT cst_marital_status FROM silver_customers")
+CHECK_PRODUCT_ID_SQL = _over_star("""
+SELECT prd_id, count(*) AS duplicate_count FROM silver_products GROUP BY prd_id
+HAVING count(*) > 1 OR prd_id IS NULL
+""")
+CHECK_PRODUCT_NAME_SPACES_SQL = _over_star("SELECT prd_nm FROM silver_products WHERE prd_nm <> trim(prd_nm, ' ')")
+CHECK_PRODUCT_COST_SQL = _over_star("SELECT prd_cost FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL")
+PRODUCT_LINE_VALUES_SQL = _over_star("SELECT DISTINCT prd_line FROM silver_products")
+CHECK_PRODUCT_DATES_SQL = _over_star("SELECT * FROM silver_products WHERE prd_end_dt < prd_start_dt")
+CHECK_RAW_DUE_DATES_SQL = """
+SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details
+WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101
+"""
+CHECK_SALES_DATE_ORDER_SQL = _over_star(
+    "SELECT * FROM silver_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
+)
+CHECK_SALES_ARITHMETIC_SQL = _over_star("""
+SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
+WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price
+   OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
+""")
+CHECK_BIRTHDATES_SQL = _over_star("""
+SELECT DISTINCT bdate FROM silver_demographics WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2026-01-01'
+""")
+GENDER_VALUES_SQL = _over_star("SELECT DISTINCT gen FROM silver_demographics")
+COUNTRY_VALUES_SQL = _over_star("SELECT DISTINCT cntry FROM silver_locations ORDER BY cntry NULLS FIRST")
+CHECK_CATEGORY_SPACES_SQL = _over_star("""
+SELECT * FROM silver_categories
+WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')
+""")
+MAINTENANCE_VALUES_SQL = _over_star("SELECT DISTINCT maintenance FROM silver_categories")
+CHECK_DIM_CUSTOMER_KEY_SQL = _over_star("""
+SELECT customer_key, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_key HAVING count(*) > 1
+""")
+CHECK_DIM_PRODUCT_KEY_SQL = _over_star("""
+SELECT product_key, count(*) AS duplicate_count FROM dim_products GROUP BY product_key HAVING count(*) > 1
+""")
+CHECK_FACT_ORPHANS_SQL = _over_star("""
+SELECT f.* FROM fact_sales f
+LEFT JOIN dim_customers c ON c.customer_key = f.customer_key AND c.customer_key <> -1
+LEFT JOIN dim_products p ON p.product_key = f.product_key AND p.product_key <> -1
+WHERE c.customer_key IS NULL OR p.product_key IS NULL
+""")
+CHECK_JOIN_FANOUT_SQL = _over_star("""
+SELECT cst_id, count(*) AS duplicate_count
+FROM (
+  SELECT c.cst_id FROM silver_customers c
+  LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
+  LEFT JOIN silver_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' ')))
+GROUP BY cst_id HAVING count(*) > 1
+""")
+
+
+def _counts_sql(checks: dict[str, str]) -> str:
+    parts = [f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS violation_count"
+             for name, sql in checks.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+SILVER_QUALITY_CHECKS_SQL = _counts_sql({
+    "check_customer_id": CHECK_CUSTOMER_ID_SQL,
+    "check_customer_key_spaces": CHECK_CUSTOMER_KEY_SPACES_SQL,
+    "check_product_id": CHECK_PRODUCT_ID_SQL,
+    "check_product_name_spaces": CHECK_PRODUCT_NAME_SPACES_SQL,
+    "check_product_cost": CHECK_PRODUCT_COST_SQL,
+    "check_product_dates": CHECK_PRODUCT_DATES_SQL,
+    "check_raw_due_dates": CHECK_RAW_DUE_DATES_SQL,
+    "check_sales_date_order": CHECK_SALES_DATE_ORDER_SQL,
+    "check_sales_arithmetic": CHECK_SALES_ARITHMETIC_SQL.replace(
+        "ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST", ""),
+    "check_birthdates": CHECK_BIRTHDATES_SQL,
+    "check_category_spaces": CHECK_CATEGORY_SPACES_SQL,
+})
+
+GOLD_QUALITY_CHECKS_SQL = _counts_sql({
+    "check_dim_customer_key": CHECK_DIM_CUSTOMER_KEY_SQL,
+    "check_dim_product_key": CHECK_DIM_PRODUCT_KEY_SQL,
+    "check_fact_orphans": CHECK_FACT_ORPHANS_SQL,
+    "check_join_fanout": CHECK_JOIN_FANOUT_SQL,
+})

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from goldvein.functions import int_div, month_boundaries, year_boundaries
 from goldvein.plans.analytics import dated, value_segment
-from goldvein.plans.silver import DEFAULT_AS_OF
+from goldvein.plans.gold import GOLD_RELATIONS_SQL
+from goldvein.plans.silver import DEFAULT_AS_OF, SILVER_RELATIONS_SQL
+from goldvein.plans.sqltext import with_relations
 
 # Age groups by whole years; anything else (NULL too) is the last group.
 AGE_GROUPS = (("Under 20", None, 19), ("20-29", 20, 29), ("30-39", 30, 39), ("40-49", 40, 49))
@@ -129,3 +131,61 @@ def report_products(fact: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF) -
         _per_month(sales, lifespan).alias("avg_monthly_revenue"),
     )
     return report.select(*REPORT_PRODUCTS_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): join first, then group by the entity's attributes,
+# with as_of = 2026-01-01.
+
+REPORT_CUSTOMERS_SQL = with_relations("""
+SELECT customer_key, customer_number, customer_name, age,
+       CASE WHEN age < 20 THEN 'Under 20' WHEN age BETWEEN 20 AND 29 THEN '20-29'
+            WHEN age BETWEEN 30 AND 39 THEN '30-39' WHEN age BETWEEN 40 AND 49 THEN '40-49'
+            ELSE '50 and above' END AS age_group,
+       CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
+            WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END AS customer_segment,
+       last_order_date,
+       CAST(date_diff('month', last_order_date, DATE '2026-01-01') AS INTEGER) AS recency,
+       total_orders, total_sales, total_quantity, total_products, lifespan,
+       CASE WHEN total_sales = 0 THEN 0 WHEN total_orders <> 0 THEN total_sales // total_orders END
+         AS avg_order_value,
+       CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS avg_monthly_spend
+FROM (
+  SELECT c.customer_key, c.customer_number,
+         concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
+         CAST(2026 - year(c.birthdate) AS INTEGER) AS age,
+         count(DISTINCT f.order_number) AS total_orders,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+         count(DISTINCT f.product_key) AS total_products,
+         max(f.order_date) AS last_order_date,
+         CAST(date_diff('month', min(f.order_date), max(f.order_date)) AS INTEGER) AS lifespan
+  FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+  WHERE f.order_date IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+ORDER BY customer_key
+""", SILVER_RELATIONS_SQL + GOLD_RELATIONS_SQL)
+
+REPORT_PRODUCTS_SQL = with_relations("""
+SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
+       CAST(date_diff('month', last_sale_date, DATE '2026-01-01') AS INTEGER) AS recency_in_months,
+       CASE WHEN total_sales > 50000 THEN 'High-Performer' WHEN total_sales >= 10000 THEN 'Mid-Range'
+            ELSE 'Low-Performer' END AS product_segment,
+       lifespan, total_orders, total_sales, total_quantity, total_customers,
+       round(avg_selling_price, 1) AS avg_selling_price,
+       CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS avg_order_revenue,
+       CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS avg_monthly_revenue
+FROM (
+  SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
+         max(f.order_date) AS last_sale_date,
+         CAST(date_diff('month', min(f.order_date), max(f.order_date)) AS INTEGER) AS lifespan,
+         count(DISTINCT f.order_number) AS total_orders,
+         count(DISTINCT f.customer_key) AS total_customers,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+         avg(CASE WHEN f.quantity <> 0 THEN CAST(f.sales_amount AS DOUBLE) / f.quantity END) AS avg_selling_price
+  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+  WHERE f.order_date IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5)
+ORDER BY product_key
+""", SILVER_RELATIONS_SQL + GOLD_RELATIONS_SQL)

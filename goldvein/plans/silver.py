@@ -183,3 +183,124 @@ def build_silver(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF, loaded_at=No
         "erp_cust_az12": silver_demographics(bronze["erp_cust_az12"], as_of, loaded_at),
         "erp_px_cat_g1v2": silver_categories(bronze["erp_px_cat_g1v2"], loaded_at),
     }
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the extracts registered under their table
+# names).  The tests run each statement and compare it with the DataFrame
+# result.  The load stamp is the default load time.
+
+_LOAD_STAMP = "TIMESTAMP '2026-01-01 00:00:00'"
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname,
+       CASE WHEN upper(cst_marital_status) IN ('S', 'SINGLE') THEN 'Single'
+            WHEN upper(cst_marital_status) IN ('M', 'MARRIED') THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
+       CASE WHEN upper(cst_gndr) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper(cst_gndr) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+       cst_create_date, {_LOAD_STAMP} AS dwh_create_date
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY cst_id
+           ORDER BY cst_create_date DESC NULLS LAST, score DESC, cst_key DESC NULLS LAST,
+                    cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
+                    cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
+  FROM (
+    SELECT *, (cst_key IS NOT NULL)::INT + (cst_firstname IS NOT NULL)::INT + (cst_lastname IS NOT NULL)::INT
+              + (cst_marital_status IS NOT NULL)::INT + (cst_gndr IS NOT NULL)::INT AS score
+    FROM (
+      SELECT CAST(cst_id AS BIGINT) AS cst_id,
+             nullif(trim(cst_key, ' '), '') AS cst_key,
+             nullif(trim(cst_firstname, ' '), '') AS cst_firstname,
+             nullif(trim(cst_lastname, ' '), '') AS cst_lastname,
+             nullif(trim(cst_marital_status, ' '), '') AS cst_marital_status,
+             nullif(trim(cst_gndr, ' '), '') AS cst_gndr,
+             cst_create_date
+      FROM crm_cust_info WHERE cst_id IS NOT NULL)))
+WHERE rn = 1
+"""
+
+SILVER_PRODUCTS_SQL = f"""
+SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
+       lead(prd_start_dt) OVER (
+         PARTITION BY grp
+         ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, cat_id NULLS FIRST, prd_key NULLS FIRST,
+                  prd_nm NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST) - 1 AS prd_end_dt,
+       {_LOAD_STAMP} AS dwh_create_date
+FROM (
+  SELECT CAST(prd_id AS BIGINT) AS prd_id,
+         replace(substr(k, 1, 5), '-', '_') AS cat_id,
+         CASE WHEN length(k) >= 7 THEN substr(k, 7) ELSE k END AS prd_key,
+         nullif(trim(prd_nm, ' '), '') AS prd_nm,
+         CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,
+         CASE WHEN upper(trim(prd_line, ' ')) IN ('M', 'MOUNTAIN') THEN 'Mountain'
+              WHEN upper(trim(prd_line, ' ')) IN ('R', 'ROAD') THEN 'Road'
+              WHEN upper(trim(prd_line, ' ')) IN ('S', 'OTHER SALES') THEN 'Other Sales'
+              WHEN upper(trim(prd_line, ' ')) IN ('T', 'TOURING') THEN 'Touring' ELSE 'n/a' END AS prd_line,
+         CAST(prd_start_dt AS DATE) AS prd_start_dt,
+         coalesce(upper(k), '') AS grp
+  FROM (SELECT *, trim(prd_key, ' ') AS k FROM crm_prd_info))
+"""
+
+
+def _int_date_sql(column: str) -> str:
+    text = f"CAST({column} AS VARCHAR)"
+    return f"CASE WHEN length({text}) = 8 THEN CAST(try_strptime({text}, '%Y%m%d') AS DATE) END AS {column}"
+
+
+# Integer form of the repair rules: a rebuilt sale only ever uses a positive
+# recorded price, and a derived price is sales // quantity (both positive).
+SILVER_SALES_COLUMNS_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
+       {_int_date_sql('sls_order_dt')},
+       {_int_date_sql('sls_ship_dt')},
+       {_int_date_sql('sls_due_dt')},
+       TRY_CAST(CASE WHEN sls_price > 0 AND sls_quantity > 0
+                      AND (sls_sales IS NULL OR sls_sales <= 0
+                           OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price)
+                     THEN CAST(sls_quantity AS BIGINT) * sls_price
+                     WHEN sls_sales > 0 THEN sls_sales END AS INTEGER) AS sls_sales,
+       sls_quantity,
+       CAST(CASE WHEN sls_price > 0 THEN sls_price
+                 WHEN sls_sales > 0 AND sls_quantity > 0 THEN sls_sales // sls_quantity END AS INTEGER) AS sls_price
+FROM crm_sales_details
+"""
+
+SILVER_SALES_SQL = f"SELECT *, {_LOAD_STAMP} AS dwh_create_date FROM ({SILVER_SALES_COLUMNS_SQL})"
+
+SILVER_DEMOGRAPHICS_SQL = f"""
+SELECT CASE WHEN upper(substr(c, 1, 3)) = 'NAS' THEN substr(c, 4) ELSE c END AS cid,
+       CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
+       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
+       {_LOAD_STAMP} AS dwh_create_date
+FROM (SELECT nullif(trim(cid, ' '), '') AS c, bdate, gen FROM erp_cust_az12)
+"""
+
+SILVER_LOCATIONS_SQL = f"""
+SELECT replace(nullif(trim(cid, ' '), ''), '-', '') AS cid,
+       CASE WHEN coalesce(trim(cntry, ' '), '') = '' THEN 'n/a'
+            WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
+            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
+            ELSE trim(cntry, ' ') END AS cntry,
+       {_LOAD_STAMP} AS dwh_create_date
+FROM erp_loc_a101
+"""
+
+SILVER_CATEGORIES_SQL = f"""
+SELECT nullif(trim(id, ' '), '') AS id,
+       coalesce(nullif(trim(cat, ' '), ''), 'n/a') AS cat,
+       coalesce(nullif(trim(subcat, ' '), ''), 'n/a') AS subcat,
+       coalesce(nullif(trim(maintenance, ' '), ''), 'n/a') AS maintenance,
+       {_LOAD_STAMP} AS dwh_create_date
+FROM erp_px_cat_g1v2
+"""
+
+SILVER_RELATIONS_SQL = (
+    ("silver_customers", SILVER_CUSTOMERS_SQL),
+    ("silver_products", SILVER_PRODUCTS_SQL),
+    ("silver_sales", SILVER_SALES_SQL),
+    ("silver_demographics", SILVER_DEMOGRAPHICS_SQL),
+    ("silver_locations", SILVER_LOCATIONS_SQL),
+    ("silver_categories", SILVER_CATEGORIES_SQL),
+)
