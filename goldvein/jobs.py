@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldvein.plans import analytics, gold, quality, reports, silver
+from goldvein.plans import analytics, gold, loads, quality, reports, silver
 from goldvein.plans.silver import DEFAULT_AS_OF
-from goldvein.sources.extracts import read_sources
+from goldvein.sources.extracts import extract_paths, read_sources
+from goldvein.sources.warehouse import Warehouse, new_batch_id
 from goldvein.operators.profiling import preview, profile_columns, row_counts
 
 
@@ -322,3 +323,43 @@ def bronze_profile(spark, source_dir):
 
 def bronze_preview(spark, source_dir):
     return preview(bronze(spark, source_dir)["crm_sales_details"], 20)
+
+
+# ------------------------------------------------------------------- loads
+# These write into the session's warehouse (``spark.sql.warehouse.dir``).
+
+def load_bronze(spark, source_dir):
+    """Load the six extracts into bronze; rows, seconds and status per table."""
+    return loads.load_bronze(spark, extract_paths(source_dir))
+
+
+def load_silver(spark, source_dir):
+    """Load bronze from the extracts, then publish a new silver batch; rows per silver table."""
+    loads.load_bronze(spark, extract_paths(source_dir))
+    return loads.load_silver(spark)
+
+
+def publish_gold(spark, source_dir):
+    """Load bronze and silver, then materialise the five gold relations; rows per relation."""
+    loads.load_bronze(spark, extract_paths(source_dir))
+    loads.load_silver(spark)
+    return loads.publish_gold(spark, materialize=True)
+
+
+def refresh_warehouse(spark, source_dir):
+    """The whole refresh over the extracts of ``source_dir``."""
+    return loads.refresh_warehouse(spark, extract_paths(source_dir))
+
+
+def load_audit(spark, source_dir):
+    """Audit rows of one bronze load and one silver load of the extracts."""
+    loads.load_bronze(spark, extract_paths(source_dir))
+    loads.load_silver(spark)
+    return loads.load_audit(spark, batch_ids=loads.latest_batches(spark))
+
+
+def dashboard_extract(spark, source_dir):
+    """Write the dashboard feed, sorted by customer id, to a new export folder and return it."""
+    location = Warehouse(spark).table_folder("exports", "dashboard_extract", new_batch_id())
+    dashboard_extract_rows(spark, source_dir).write.parquet(location)
+    return spark.read.parquet(location).orderBy("cst_id")
