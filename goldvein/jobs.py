@@ -9,12 +9,17 @@ jobs stamp wall-clock time instead.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from goldvein.plans import analytics, gold, loads, quality, reports, silver
+from goldvein.plans import analytics, gold, insights, loads, quality, reports, silver
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.sources.extracts import extract_paths, read_sources
 from goldvein.sources.warehouse import Warehouse, new_batch_id
+from goldvein.session import checkpoint_root
+from goldvein.streaming import sales_stream
 from goldvein.operators.profiling import preview, profile_columns, row_counts
 
 
@@ -363,3 +368,83 @@ def dashboard_extract(spark, source_dir):
     location = Warehouse(spark).table_folder("exports", "dashboard_extract", new_batch_id())
     dashboard_extract_rows(spark, source_dir).write.parquet(location)
     return spark.read.parquet(location).orderBy("cst_id")
+
+
+# --------------------------------------------------------------- streaming
+# Stream jobs keep stable sink and checkpoint folders per source folder, so a
+# rerun resumes from its checkpoint instead of starting over.
+
+def _stream_folders(spark, job: str, source: str) -> tuple[str, str]:
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    sink = f"{Warehouse(spark).root}/streams/{job}/{key}"
+    checkpoint = f"{checkpoint_root(spark)}/streams/{job}/{key}"
+    return sink, checkpoint
+
+
+def _sales_source(source_dir: str) -> str:
+    """Every sales extract file of the folder, including files appended later."""
+    return os.path.join(source_dir, "crm_sales_details*.parquet")
+
+
+def stream_sales_ingest(spark, source_dir):
+    """Stream the sales extract into a cleaned silver sales table and return what was written."""
+    sink, checkpoint = _stream_folders(spark, "sales_ingest", source_dir)
+    stream = sales_stream.read_sales_stream(spark, _sales_source(source_dir))
+    sales_stream.start_sales_ingest(stream, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_sales_violations(spark, source_dir):
+    """Stream the sales extract through the violation rules and return the alert table."""
+    sink, checkpoint = _stream_folders(spark, "sales_violations", source_dir)
+    stream = sales_stream.read_sales_stream(spark, _sales_source(source_dir))
+    sales_stream.start_sales_violations(stream, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_monthly_sales(spark, source_dir):
+    """Stream the sales extract into running monthly totals and return the newest totals."""
+    sink, checkpoint = _stream_folders(spark, "monthly_sales", source_dir)
+    stream = sales_stream.read_sales_stream(spark, _sales_source(source_dir))
+    sales_stream.start_monthly_sales(stream, sink, checkpoint).awaitTermination()
+    return sales_stream.read_monthly_sales(spark, sink)
+
+
+# ---------------------------------------------------------------- insights
+
+def approx_monthly_customers(spark, source_dir):
+    return insights.approx_monthly_customers(star(spark, source_dir).fact)
+
+
+def approx_product_reach(spark, source_dir):
+    return insights.approx_product_reach(star(spark, source_dir).fact)
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    return insights.approx_order_value_quantiles(star(spark, source_dir).fact)
+
+
+def category_year_over_year(spark, source_dir):
+    g = star(spark, source_dir)
+    return insights.category_year_over_year(g.fact, g.products)
+
+
+def customer_cohort_retention(spark, source_dir):
+    return insights.customer_cohort_retention(star(spark, source_dir).fact)
+
+
+def product_pair_affinity(spark, source_dir):
+    return insights.product_pair_affinity(star(spark, source_dir).fact)
+
+
+def customer_rfm_clusters(spark, source_dir):
+    g = star(spark, source_dir)
+    return insights.customer_rfm_clusters(reports.report_customers(g.fact, g.customers))
+
+
+def monthly_sales_forecast(spark, source_dir):
+    return insights.monthly_sales_forecast(star(spark, source_dir).fact)
+
+
+def customer_churn_scores(spark, source_dir):
+    return insights.customer_churn_scores(star(spark, source_dir).fact)

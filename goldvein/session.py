@@ -43,3 +43,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return warehouse_root(spark) + "/_checkpoints"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: keep the cluster's directory, else use :func:`checkpoint_root`."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = checkpoint_root(spark) + "/rdd"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used before iterative algorithms so that each iteration reads the stored
+    rows instead of recomputing the whole plan; unlike a cache, the stored
+    rows survive the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
