@@ -448,3 +448,49 @@ def monthly_sales_forecast(spark, source_dir):
 
 def customer_churn_scores(spark, source_dir):
     return insights.customer_churn_scores(star(spark, source_dir).fact)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the extracts registered under their names) for
+# the profiling jobs, generated from the declared schemas.
+
+def _row_counts_sql() -> str:
+    from goldvein.schemas import SOURCE_TABLES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_TABLES
+    )
+
+
+def _percent_sql(count: str) -> str:
+    half_up = f"({count} * 20000 + count(*)) // (2 * count(*))"
+    return f"CASE WHEN count(*) > 0 THEN CAST(CAST({half_up} AS DOUBLE) / 100 AS DECIMAL(6, 2)) END"
+
+
+def _profile_sql() -> str:
+    from pyspark.sql.types import StringType
+
+    from goldvein.schemas import SOURCE_SCHEMAS
+
+    parts = []
+    for table, schema in SOURCE_SCHEMAS.items():
+        for i, field in enumerate(schema.fields, start=1):
+            col = field.name
+            text = isinstance(field.dataType, StringType)
+            blank = f"count(*) FILTER (WHERE trim({col}, ' ') = '')" if text else "0"
+            distinct = f"count(DISTINCT upper(rtrim({col}, ' ')))" if text else f"count(DISTINCT {col})"
+            nulls = f"(count(*) - count({col}))"
+            parts.append(
+                f"SELECT 'bronze.{table}' AS table_name, {i} AS column_id, '{col}' AS column_name, "
+                f"'{field.dataType.simpleString()}' AS data_type, count(*) AS total_rows, "
+                f"CASE WHEN count(*) > 0 THEN {nulls} END AS null_count, "
+                f"CASE WHEN count(*) > 0 THEN {blank} END AS blank_count, "
+                f"{distinct} AS distinct_count, "
+                f"{_percent_sql(nulls)} AS null_percentage, {_percent_sql(blank)} AS blank_percentage "
+                f"FROM {table}"
+            )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) ORDER BY table_name, column_id"
+
+
+BRONZE_ROW_COUNTS_SQL = _row_counts_sql()
+BRONZE_PROFILE_SQL = _profile_sql()

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 
 def with_relations(body: str, relations: Sequence[tuple[str, str]]) -> str:
-    """``WITH name AS (sql), ... body``."""
+    """``WITH name AS (sql), ... body``; a body with its own ``WITH`` joins the same list."""
     ctes = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in relations)
-    return f"WITH {ctes}\n{body.strip()}"
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from goldvein.functions import month_start
 from goldvein.plans.quality import arithmetic_broken
-from goldvein.plans.silver import clean_sales_columns
+from goldvein.plans.silver import SILVER_SALES_COLUMNS_SQL, clean_sales_columns
 from goldvein.schemas import CRM_SALES_DETAILS
 
 SILVER_SALES_COLUMNS = (
@@ -138,3 +138,25 @@ def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
     return versions.join(newest, ["epoch", "attempt"]).select(
         "order_month", "total_sales", "total_quantity", "line_count"
     ).orderBy("order_month")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final result over the whole sales extract.
+
+STREAM_MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
+       count(*) AS line_count
+FROM ({SILVER_SALES_COLUMNS_SQL}) WHERE sls_order_dt IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+STREAM_SALES_VIOLATIONS_SQL = f"""
+WITH s AS ({SILVER_SALES_COLUMNS_SQL})
+SELECT *, 'date_order' AS rule FROM s WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+UNION ALL
+SELECT *, 'arithmetic' AS rule FROM s
+WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price
+   OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+"""

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from goldvein import jobs
-from goldvein.plans import analytics, gold, quality, reports, silver
+from goldvein.plans import analytics, gold, insights, quality, reports, silver
+from goldvein.streaming import sales_stream
 from goldvein.plans.sqltext import with_relations
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_over
@@ -46,11 +47,21 @@ for _name in (
 ).split():
     CASES[_name] = getattr(quality, _name.upper() + "_SQL")
 
+CASES["bronze_row_counts"] = jobs.BRONZE_ROW_COUNTS_SQL
+CASES["bronze_profile"] = jobs.BRONZE_PROFILE_SQL
+CASES["dashboard_extract"] = with_relations(gold.DASHBOARD_EXTRACT_SQL, _STAR)
+CASES["stream_monthly_sales"] = sales_stream.STREAM_MONTHLY_SALES_SQL
+CASES["stream_sales_violations"] = sales_stream.STREAM_SALES_VIOLATIONS_SQL
+for _name in ("category_year_over_year", "customer_cohort_retention", "product_pair_affinity",
+              "monthly_sales_forecast"):
+    CASES[_name] = getattr(insights, _name.upper() + "_SQL")
+
 # Ordered results whose order is total (ties broken by a key).
 ORDERED = {"sales_by_year_month", "sales_by_month_start", "sales_by_month_label", "cumulative_sales",
            "cumulative_sales_monthly", "product_performance", "country_values", "check_sales_arithmetic",
            "product_hierarchy", "distinct_countries", "top_products", "bottom_products", "top_customers",
-           "fewest_order_customers", "revenue_by_customer"}
+           "fewest_order_customers", "revenue_by_customer", "bronze_profile", "category_year_over_year",
+           "customer_cohort_retention", "product_pair_affinity", "monthly_sales_forecast", "stream_monthly_sales"}
 
 FOLDERS = ["sf0.01", "odd"]
 
