@@ -32,21 +32,30 @@ def percent_of(part: Column | str, whole: Column | str, places: int = 2, as_type
 
 
 def repair_price(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:
-    """Exact unit price: a positive price is kept; else sales / quantity when both are positive."""
+    """Unit price truncated to an integer: a positive price is kept; else sales / quantity when both are positive.
+
+    The exact price is sales / quantity; truncating it toward zero is integer
+    division of two positive numbers, so no decimal arithmetic is needed.
+    """
     s, q, p = _col(sales), _col(quantity), _col(price)
-    derived = F.try_divide(s.cast("decimal(18,2)"), q.cast("decimal(18,2)"))
-    return (
-        F.when(p > 0, p.cast(_EXACT))
-        .when((s > 0) & (q > 0), derived.cast(_EXACT))
-    )
+    return F.when(p > 0, p).when((s > 0) & (q > 0), F.call_function("div", s, q).cast("int"))
 
 
-def repair_sales(sales: Column | str, quantity: Column | str, exact_price: Column, tolerance: float = 0.01) -> Column:
-    """Sales rebuilt as quantity x price when missing, non-positive or off by more than ``tolerance``."""
-    s, q = _col(sales), _col(quantity)
-    rebuilt = q.cast(_EXACT) * exact_price
-    needs_rebuild = s.isNull() | (s <= 0) | (F.abs(s.cast(_EXACT) - rebuilt) > F.lit(tolerance))
+def repair_sales(sales: Column | str, quantity: Column | str, price: Column | str, tolerance: float = 0.01) -> Column:
+    """Sales rebuilt as quantity x price when missing, non-positive or off by more than ``tolerance``.
+
+    Rebuilding needs a positive quantity and a positive exact price.  A price
+    derived from sales / quantity reproduces the sales exactly, so only a
+    positive recorded price can trigger a rebuild, and with integer sales,
+    quantity and price "off by more than 0.01" means "not equal".  The result
+    is NULL when it does not fit an integer.  Otherwise positive sales stay
+    and anything else is NULL.
+    """
+    s, q, p = _col(sales), _col(quantity), _col(price)
+    rebuilt = q.cast("long") * p.cast("long")
+    off = F.abs(s.cast("long") - rebuilt) > F.lit(tolerance)
+    needs_rebuild = s.isNull() | (s <= 0) | off
     return (
-        F.when((q > 0) & (exact_price > 0) & needs_rebuild, rebuilt)
-        .when(s > 0, s.cast(_EXACT))
+        F.when((q > 0) & (p > 0) & needs_rebuild, rebuilt.try_cast("int"))
+        .when(s > 0, s)
     )

@@ -21,9 +21,22 @@ def _date(value) -> Column:
 
 
 def parse_int_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` integer to date; NULL for 0, a length other than 8, or an impossible day."""
-    text = _col(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    """``yyyyMMdd`` integer to date; NULL for 0, a length other than 8, or an impossible day.
+
+    Eight digits means 10000000 to 99999999 (negative numbers are never
+    dates).  The parts are split arithmetically and the day is checked
+    against the month's length before ``make_date`` runs, which avoids
+    formatting and parsing a string for every row.
+    """
+    value = _col(c).cast("int")
+    year = F.call_function("div", value, F.lit(10000)).cast("int")
+    month = (F.call_function("div", value, F.lit(100)) % 100).cast("int")
+    day = (value % 100).cast("int")
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        value.between(10000000, 99999999) & month.between(1, 12),
+        F.when(day.between(F.lit(1), month_length), F.make_date(year, month, day)),
+    )
 
 
 def month_boundaries(start: Column | str, end) -> Column:

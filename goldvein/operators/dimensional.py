@@ -59,22 +59,20 @@ def lookup_key(
 ) -> DataFrame:
     """Swap a business key on ``fact`` for the dimension's key; ``unknown_key`` when unmatched.
 
-    The Unknown member is excluded from matching.  NULL business keys can never
-    match, so those rows skip the join: otherwise every NULL would hash to the
-    same shuffle partition.  The join strategy is left to the planner: the
-    dimension is broadcast only when adaptive execution measures it under the
-    broadcast threshold; otherwise both sides are shuffled on the key.
+    The Unknown member is excluded from matching, and NULL keys match nothing.
+    The join strategy is left to the planner: adaptive execution broadcasts the
+    dimension only when its measured size is under the broadcast threshold,
+    and otherwise shuffles both sides on the key, splitting a skewed key (a
+    dominant customer, or the NULL keys) across several tasks.
     """
     match_col = "__lookup_match"
     out_col = "__lookup_key"
     lookup = (
         dim.where(F.col(surrogate) != unknown_key)
         .select(dim_key.alias(match_col), F.col(surrogate).alias(out_col))
+        .where(F.col(match_col).isNotNull())
     )
-    with_key = fact.withColumn(match_col, fact_key)
-    matchable = with_key.where(F.col(match_col).isNotNull())
-    unmatchable = with_key.where(F.col(match_col).isNull()).withColumn(out_col, F.lit(None).cast("long"))
-    joined = matchable.join(lookup, on=match_col, how="left").unionByName(unmatchable)
+    joined = fact.withColumn(match_col, fact_key).join(lookup, on=match_col, how="left")
     return joined.withColumn(out_name, F.coalesce(F.col(out_col), F.lit(unknown_key).cast("long"))).drop(
         match_col, out_col
     )

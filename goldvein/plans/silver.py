@@ -122,11 +122,9 @@ def clean_sales_columns(bronze: DataFrame) -> DataFrame:
 
     Dates are parsed from ``yyyyMMdd`` integers.  The exact price is kept when
     positive, else derived from sales and quantity; sales are rebuilt from
-    quantity x price when missing, non-positive or inconsistent.  Both are then
+    quantity x price when missing, non-positive or inconsistent.  Both end up
     truncated toward zero into integers.  Keys and quantity pass through.
     """
-    price = repair_price("sls_sales", "sls_quantity", "sls_price")
-    sales = repair_sales("sls_sales", "sls_quantity", price)
     return bronze.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -134,9 +132,9 @@ def clean_sales_columns(bronze: DataFrame) -> DataFrame:
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
         parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_int_date("sls_due_dt").alias("sls_due_dt"),
-        sales.try_cast("int").alias("sls_sales"),
+        repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
-        price.try_cast("int").alias("sls_price"),
+        repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
     )
 
 
