@@ -375,9 +375,15 @@ def dashboard_extract(spark, source_dir):
 # rerun resumes from its checkpoint instead of starting over.
 
 def _stream_folders(spark, job: str, source: str) -> tuple[str, str]:
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    sink = f"{Warehouse(spark).root}/streams/{job}/{key}"
-    checkpoint = f"{checkpoint_root(spark)}/streams/{job}/{key}"
+    """Sink in the warehouse, keyed by source; its progress in the checkpoint folder, keyed by the sink.
+
+    Keying the checkpoint by the sink location keeps the two paired: a sink
+    in another warehouse never resumes progress recorded for a different one.
+    """
+    source_key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    sink = f"{Warehouse(spark).root}/streams/{job}/{source_key}"
+    sink_key = hashlib.sha1(sink.encode()).hexdigest()[:16]
+    checkpoint = f"{checkpoint_root(spark)}/streams/{job}/{sink_key}"
     return sink, checkpoint
 
 
