@@ -24,8 +24,8 @@ from goldvein.operators.profiling import preview, profile_columns, row_counts
 
 
 def bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six extracts, typed: the content of the bronze layer."""
-    return read_sources(spark, source_dir)
+    """The six extracts with their declared schemas: the content of the bronze layer."""
+    return read_sources(spark, source_dir, verify=False)
 
 
 def silver_tables(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, loaded_at=None) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from goldvein.functions import fold_key
 
@@ -31,38 +31,66 @@ def _percent(count: Column, total: Column) -> Column:
     return F.when(total > 0, F.round(exact, 2)).cast("decimal(6,2)")
 
 
-def profile_table(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
-    """Column profile of one table: rows, NULLs, blanks and distinct values per column.
+def _value_columns(col: Column, dtype) -> tuple[Column, Column, Column]:
+    """(text form, numeric form, blank flag) of a value; exactly one form is set for a non-NULL value.
 
-    The table is unpivoted into (column, normalised value) pairs and counted in
-    two aggregation steps, so the work is one scan and two shuffles however
-    many columns the table has.  Text values are compared ignoring case and
-    trailing spaces; blank means non-NULL and empty after trimming spaces.
+    Text is folded (upper case, trailing spaces removed) so that distinct
+    values are counted the way keys are compared.  Integers and dates are
+    carried as longs, which hash far faster than their text; other types
+    fall back to their text form.
     """
-    fields = df.schema.fields
+    if isinstance(dtype, StringType):
+        return fold_key(col), F.lit(None).cast("long"), F.coalesce(F.trim(col) == "", F.lit(False))
+    if isinstance(dtype, IntegralType):
+        return F.lit(None).cast("string"), col.cast("long"), F.lit(False)
+    if isinstance(dtype, DateType):
+        return F.lit(None).cast("string"), F.unix_date(col).cast("long"), F.lit(False)
+    return col.cast("string"), F.lit(None).cast("long"), F.lit(False)
+
+
+def _cells(df: DataFrame, table_id: int) -> DataFrame:
+    """Unpivot a table into (table id, column position, value forms, blank flag) cells."""
     entries = []
-    for i, field in enumerate(fields, start=1):
-        col = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, StringType):
-            norm, blank = fold_key(col), (F.trim(col) == "")
-        else:
-            norm, blank = col.cast("string"), F.lit(False)
-        entries.append(F.struct(F.lit(i).alias("column_id"), norm.alias("value"), blank.alias("blank")))
-    cells = df.select(F.inline(F.array(*entries)))
-    per_value = cells.groupBy("column_id", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("blank", F.lit(False))).alias("n_blank")
+    for i, field in enumerate(df.schema.fields, start=1):
+        text, number, blank = _value_columns(F.col(f"`{field.name}`"), field.dataType)
+        entries.append(F.struct(F.lit(i).alias("column_id"), text.alias("text"), number.alias("number"),
+                                blank.alias("blank")))
+    return df.select(F.lit(table_id).alias("table_id"), F.inline(F.array(*entries)))
+
+
+def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Column profile of several tables: rows, NULLs, blanks and distinct values per column.
+
+    Every table is unpivoted into (table, column, normalised value) cells and
+    all cells are counted together in two aggregation steps: per value (with
+    partial aggregation before the shuffle, so a dominant value costs one row
+    per task), then per column.  Text values are compared ignoring case and
+    trailing spaces; blank means non-NULL and empty after trimming spaces.
+    An empty table gives 0 rows, 0 distinct values and NULL for the rest.
+    Ordered by table name and column position.
+    """
+    cells = None
+    meta_rows = []
+    for table_id, (name, df) in enumerate(tables.items()):
+        part = _cells(df, table_id)
+        cells = part if cells is None else cells.unionByName(part)
+        meta_rows += [
+            (table_id, name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)
+        ]
+    per_value = cells.groupBy("table_id", "column_id", "text", "number").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("blank").alias("n_blank")
     )
-    per_column = per_value.groupBy("column_id").agg(
+    is_null = F.col("text").isNull() & F.col("number").isNull()
+    per_column = per_value.groupBy("table_id", "column_id").agg(
         F.sum("n").alias("total_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("null_count"),
         F.sum("n_blank").alias("blank_count"),
-        F.count("value").alias("distinct_count"),
+        F.count_if(~is_null).alias("distinct_count"),
     )
     meta = spark.createDataFrame(
-        [(table_name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)],
-        "table_name string, column_id int, column_name string, data_type string",
+        meta_rows, "table_id int, table_name string, column_id int, column_name string, data_type string"
     )
-    joined = meta.join(per_column, "column_id", "left")
+    joined = meta.join(per_column, ["table_id", "column_id"], "left")
     total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("long")
     empty = total == 0
     return joined.select(
@@ -76,13 +104,4 @@ def profile_table(spark: SparkSession, df: DataFrame, table_name: str) -> DataFr
         F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
         _percent(F.col("null_count"), total).alias("null_percentage"),
         _percent(F.col("blank_count"), total).alias("blank_percentage"),
-    )
-
-
-def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Column profiles of several tables, ordered by table name and column position."""
-    parts = [profile_table(spark, df, name) for name, df in tables.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("table_name", "column_id")
+    ).orderBy("table_name", "column_id")

@@ -36,8 +36,17 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     )
 
 
-def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet read bound to ``schema`` by position, with each column cast to its declared type."""
+def read_parquet_extract(spark: SparkSession, path: str, schema: StructType, verify: bool = True) -> DataFrame:
+    """Parquet read with the declared schema.
+
+    With ``verify`` the file's own schema is read first; columns are bound
+    by position and cast to the declared types, and a column-count mismatch
+    fails.  Without it the declared schema is handed to the reader directly
+    (columns bound by name, no footer read while planning); analyses use that
+    fast path on extracts the loads have already verified.
+    """
+    if not verify:
+        return spark.read.schema(schema).parquet(path)
     raw = spark.read.parquet(path)
     if len(raw.columns) != len(schema.fields):
         raise ExtractError(
@@ -48,13 +57,15 @@ def read_parquet_extract(spark: SparkSession, path: str, schema: StructType) ->
     )
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, schema: StructType, fmt: str | None = None, verify: bool = True
+) -> DataFrame:
     """Read one extract; the format follows ``fmt`` or the file extension."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
         return read_csv_extract(spark, path, schema)
     if fmt == "parquet":
-        return read_parquet_extract(spark, path, schema)
+        return read_parquet_extract(spark, path, schema, verify)
     raise ExtractError(f"unsupported extract format {fmt!r}")
 
 
@@ -63,9 +74,11 @@ def extract_paths(source_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {name: os.path.join(source_dir, f"{name}.{fmt}") for name in SOURCE_SCHEMAS}
 
 
-def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_sources(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", verify: bool = True
+) -> dict[str, DataFrame]:
     """The six extracts of one folder as typed DataFrames, keyed by table name."""
     return {
-        name: read_extract(spark, path, SOURCE_SCHEMAS[name], fmt)
+        name: read_extract(spark, path, SOURCE_SCHEMAS[name], fmt, verify)
         for name, path in extract_paths(source_dir, fmt).items()
     }
