@@ -68,7 +68,7 @@ def load_bronze(
         location = wh.table_folder("bronze", name, batch)
         t0 = time.monotonic()
         try:
-            rows = write_observed(read_extract(spark, sources[name], schema, fmt), location)
+            rows = write_observed(read_extract(spark, sources[name], schema, fmt, verify=True), location)
         except Exception as exc:
             failed = AuditRow(batch, "bronze", f"bronze.{name}", None, time.monotonic() - t0, FAILED, str(exc)[:4000])
             total = AuditRow(batch, "bronze", None, sum(r.row_count for r in done), time.monotonic() - started,
@@ -76,7 +76,7 @@ def load_bronze(
             wh.append_audit(done + [failed, total])
             raise LoadFailed(f"bronze load stopped at {name}", _result(spark, done + [failed])) from exc
         done.append(AuditRow(batch, "bronze", f"bronze.{name}", rows, time.monotonic() - t0, SUCCESS, None, location))
-        wh.register("bronze", name, location)
+        wh.register("bronze", name, location, schema)
     total = AuditRow(batch, "bronze", None, sum(r.row_count for r in done), time.monotonic() - started, SUCCESS)
     wh.append_audit(done + [total])
     return _result(spark, done)
@@ -92,6 +92,12 @@ def read_bronze(spark: SparkSession, warehouse: Warehouse | None = None) -> dict
     return {name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(current[name]) for name in SOURCE_SCHEMAS}
 
 
+def silver_schemas(spark: SparkSession) -> dict:
+    """Schemas of the six silver tables, derived from the transforms (no data is read)."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    return {name: df.schema for name, df in silver.build_silver(empty).items()}
+
+
 # ------------------------------------------------------------------ silver
 
 def load_silver(
@@ -133,7 +139,8 @@ def load_silver(
     total = AuditRow(batch, "silver", None, sum(r.row_count for r in done), time.monotonic() - started, SUCCESS)
     wh.append_audit(done + [total])
     for row in done:
-        wh.register("silver", row.table_name.split(".", 1)[1], row.location)
+        name = row.table_name.split(".", 1)[1]
+        wh.register("silver", name, row.location, tables[name].schema)
     return _result(spark, done)
 
 
@@ -143,7 +150,8 @@ def read_silver(spark: SparkSession, warehouse: Warehouse | None = None) -> dict
     batch, current = wh.current_silver()
     if batch is None:
         raise LoadFailed("no successful silver batch", _result(spark, []))
-    return {name: spark.read.parquet(current[name]) for name in SOURCE_SCHEMAS}
+    schemas = silver_schemas(spark)
+    return {name: spark.read.schema(schemas[name]).parquet(current[name]) for name in SOURCE_SCHEMAS}
 
 
 # -------------------------------------------------------------------- gold
@@ -171,8 +179,8 @@ def publish_gold(
         if materialize:
             location = wh.table_folder("gold", name, publish_id)
             counts.append((f"gold.{name}", write_observed(df, location)))
-            wh.register("gold", name, location)
-            stored = spark.read.parquet(location)
+            wh.register("gold", name, location, df.schema)
+            stored = spark.read.schema(df.schema).parquet(location)
         else:
             stored = df
             counts.append((f"gold.{name}", stored.count()))

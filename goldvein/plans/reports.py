@@ -45,17 +45,42 @@ def age_group(age):
 
 
 def _entity_measures(fact: DataFrame, key: str, other_key: str, other_name: str) -> DataFrame:
-    return dated(fact).groupBy(key).agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
-        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.count_distinct(other_key).alias(other_name),
+    """Per entity of dated lines: distinct orders and distinct ``other_key``, sums, dates, mean line price.
+
+    The two exact distinct counts are computed as two grouped steps each
+    (entity and order, then entity; entity and other key, then entity) and
+    joined on the entity key.  Both steps aggregate partially before their
+    shuffle, so a dominant entity is spread by its orders and keys, and the
+    join only sees one row per entity on each side.
+    """
+    lines = dated(fact)
+    line_price = F.when(
+        F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity").cast("double")
+    )
+    per_order = lines.groupBy(key, "order_number").agg(
+        F.sum(F.col("sales_amount").cast("long")).alias("sales"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.avg(
-            F.when(F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
-        ).alias("mean_line_price"),
+        F.sum(line_price).alias("price_sum"),
+        F.count(line_price).alias("price_count"),
+    )
+    per_entity = per_order.groupBy(key).agg(
+        F.count("order_number").alias("total_orders"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        (F.sum("price_sum") / F.sum("price_count")).alias("mean_line_price"),
+    )
+    others = (
+        lines.where(F.col(other_key).isNotNull())
+        .select(key, other_key)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias(other_name))
     )
+    return per_entity.join(others, key, "left").withColumn(other_name, F.coalesce(other_name, F.lit(0)))
 
 
 def _per_month(sales, lifespan):

@@ -113,8 +113,12 @@ class Warehouse:
         return batch, {r["table_name"].split(".", 1)[1]: r["location"] for r in rows}
 
     # ---------------------------------------------------------- catalog
-    def register(self, layer: str, table: str, location: str) -> None:
-        """Point the catalog table ``layer.table`` at ``location`` (metadata only; no files are removed)."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+    def register(self, layer: str, table: str, location: str, schema=None) -> None:
+        """Point the catalog table ``layer.table`` at ``location`` (metadata only; no files are removed).
+
+        Passing the written schema spares Spark a job that would read it back from the files.
+        """
+        if not self.spark.catalog.databaseExists(layer):
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet", schema=schema)
