@@ -41,40 +41,49 @@ def star(spark: SparkSession, source_dir: str) -> gold.StarSchema:
 # ------------------------------------------------------------------ silver
 
 def silver_customers(spark, source_dir):
+    """Silver customers: one row per id, trimmed text, decoded codes, latest and most complete record."""
     return silver_tables(spark, source_dir)["crm_cust_info"]
 
 
 def silver_products(spark, source_dir):
+    """Silver product versions: split key, filled cost, decoded line, rebuilt validity end dates."""
     return silver_tables(spark, source_dir)["crm_prd_info"]
 
 
 def silver_sales(spark, source_dir):
+    """Silver sales lines: parsed yyyyMMdd dates, repaired sales and price."""
     return silver_tables(spark, source_dir)["crm_sales_details"]
 
 
 def silver_demographics(spark, source_dir):
+    """Silver demographics: ids aligned with CRM keys, future birth dates cleared, gender decoded."""
     return silver_tables(spark, source_dir)["erp_cust_az12"]
 
 
 def silver_locations(spark, source_dir):
+    """Silver locations: ids aligned with CRM keys, country names normalised."""
     return silver_tables(spark, source_dir)["erp_loc_a101"]
 
 
 def silver_categories(spark, source_dir):
+    """Silver categories: trimmed text, missing descriptions filled with n/a."""
     return silver_tables(spark, source_dir)["erp_px_cat_g1v2"]
 
 
 # -------------------------------------------------------------------- gold
 
 def dim_customers(spark, source_dir):
+    """Customer dimension with ERP birth date, gender and country, plus the Unknown member."""
     return star(spark, source_dir).customers
 
 
 def dim_products(spark, source_dir):
+    """Product dimension: current version of each product number with its category, plus the Unknown member."""
     return star(spark, source_dir).products
 
 
 def fact_sales(spark, source_dir):
+    """Sales fact: every silver sales line with its product and customer keys (-1 when unmatched)."""
     return star(spark, source_dir).fact
 
 
@@ -85,11 +94,13 @@ def dashboard_extract_rows(spark, source_dir):
 
 
 def report_customers(spark, source_dir):
+    """Customer report: orders, spend, recency, lifespan, age group and segment per customer with a dated sale."""
     g = star(spark, source_dir)
     return reports.report_customers(g.fact, g.customers)
 
 
 def report_products(spark, source_dir):
+    """Product report: orders, customers, revenue, recency, lifespan and segment per product with a dated sale."""
     g = star(spark, source_dir)
     return reports.report_products(g.fact, g.products)
 
@@ -97,149 +108,183 @@ def report_products(spark, source_dir):
 # ---------------------------------------------------------------- analyses
 
 def distinct_countries(spark, source_dir):
+    """Distinct customer countries, sorted."""
     return analytics.distinct_countries(star(spark, source_dir).customers)
 
 
 def product_hierarchy(spark, source_dir):
+    """Distinct category, subcategory and product name combinations, sorted."""
     return analytics.product_hierarchy(star(spark, source_dir).products)
 
 
 def order_date_range(spark, source_dir):
+    """First and last order date and the months between them."""
     return analytics.order_date_range(star(spark, source_dir).fact)
 
 
 def customer_age_range(spark, source_dir):
+    """Oldest and youngest birth dates and the ages they give at the reference date."""
     return analytics.customer_age_range(star(spark, source_dir).customers)
 
 
 def total_sales(spark, source_dir):
+    """Sum of all sales amounts."""
     return analytics.total_sales(star(spark, source_dir).fact)
 
 
 def total_quantity(spark, source_dir):
+    """Sum of all quantities sold."""
     return analytics.total_quantity(star(spark, source_dir).fact)
 
 
 def average_price(spark, source_dir):
+    """Integer mean of the recorded prices."""
     return analytics.average_price(star(spark, source_dir).fact)
 
 
 def order_line_count(spark, source_dir):
+    """Fact lines carrying an order number."""
     return analytics.order_line_count(star(spark, source_dir).fact)
 
 
 def order_count(spark, source_dir):
+    """Distinct order numbers."""
     return analytics.order_count(star(spark, source_dir).fact)
 
 
 def product_count(spark, source_dir):
+    """Product dimension rows with a name."""
     return analytics.product_count(star(spark, source_dir).products)
 
 
 def customer_count(spark, source_dir):
+    """Customer dimension keys, Unknown member included."""
     return analytics.customer_count(star(spark, source_dir).customers)
 
 
 def ordering_customer_count(spark, source_dir):
+    """Distinct customers on sales lines (all unmatched lines count as one)."""
     return analytics.ordering_customer_count(star(spark, source_dir).fact)
 
 
 def key_metrics(spark, source_dir):
+    """Headline measures as one long table of name and value."""
     g = star(spark, source_dir)
     return analytics.key_metrics(g.fact, g.products, g.customers)
 
 
 def customers_by_country(spark, source_dir):
+    """Customers per country, largest first."""
     return analytics.customers_by_country(star(spark, source_dir).customers)
 
 
 def customers_by_gender(spark, source_dir):
+    """Customers per gender, largest first."""
     return analytics.customers_by_gender(star(spark, source_dir).customers)
 
 
 def products_by_category(spark, source_dir):
+    """Current products per category, largest first."""
     return analytics.products_by_category(star(spark, source_dir).products)
 
 
 def avg_cost_by_category(spark, source_dir):
+    """Exact mean product cost per category, highest first."""
     return analytics.avg_cost_by_category(star(spark, source_dir).products)
 
 
 def revenue_by_category(spark, source_dir):
+    """Sales revenue per product category, highest first."""
     g = star(spark, source_dir)
     return analytics.revenue_by_category(g.fact, g.products)
 
 
 def revenue_by_customer(spark, source_dir):
+    """Sales revenue per customer with names, highest first."""
     g = star(spark, source_dir)
     return analytics.revenue_by_customer(g.fact, g.customers)
 
 
 def items_by_country(spark, source_dir):
+    """Units sold per customer country, highest first."""
     g = star(spark, source_dir)
     return analytics.items_by_country(g.fact, g.customers)
 
 
 def top_products(spark, source_dir):
+    """The five product names with the highest revenue."""
     g = star(spark, source_dir)
     return analytics.top_products(g.fact, g.products)
 
 
 def ranked_products(spark, source_dir):
+    """Product names ranked five or better by revenue, ties included."""
     g = star(spark, source_dir)
     return analytics.ranked_products(g.fact, g.products)
 
 
 def bottom_products(spark, source_dir):
+    """The five sold product names with the lowest revenue."""
     g = star(spark, source_dir)
     return analytics.bottom_products(g.fact, g.products)
 
 
 def top_customers(spark, source_dir):
+    """The ten customers with the highest revenue."""
     g = star(spark, source_dir)
     return analytics.top_customers(g.fact, g.customers)
 
 
 def fewest_order_customers(spark, source_dir):
+    """The three buying customers with the fewest distinct orders."""
     g = star(spark, source_dir)
     return analytics.fewest_order_customers(g.fact, g.customers)
 
 
 def sales_by_year_month(spark, source_dir):
+    """Monthly sales, distinct customers and units by year and month number."""
     return analytics.sales_by_year_month(star(spark, source_dir).fact)
 
 
 def sales_by_month_start(spark, source_dir):
+    """Monthly sales, distinct customers and units by the month's first day."""
     return analytics.sales_by_month_start(star(spark, source_dir).fact)
 
 
 def sales_by_month_label(spark, source_dir):
+    """Monthly sales, distinct customers and units by a yyyy-MMM text label."""
     return analytics.sales_by_month_label(star(spark, source_dir).fact)
 
 
 def cumulative_sales(spark, source_dir):
+    """Yearly sales with a running total and an expanding mean of yearly mean prices."""
     return analytics.cumulative_sales(star(spark, source_dir).fact, "year")
 
 
 def cumulative_sales_monthly(spark, source_dir):
+    """Monthly sales with a running total and an expanding mean of monthly mean prices."""
     return analytics.cumulative_sales(star(spark, source_dir).fact, "month")
 
 
 def product_performance(spark, source_dir):
+    """Yearly sales per product name against its own mean year and its previous year."""
     g = star(spark, source_dir)
     return analytics.product_performance(g.fact, g.products)
 
 
 def category_share(spark, source_dir):
+    """Each category's sales and its percentage of all sales."""
     g = star(spark, source_dir)
     return analytics.category_share(g.fact, g.products)
 
 
 def cost_segments(spark, source_dir):
+    """Current products per cost band."""
     return analytics.cost_segments(star(spark, source_dir).products)
 
 
 def customer_segments(spark, source_dir):
+    """Customers per value segment (VIP, Regular, New)."""
     return analytics.customer_segments(star(spark, source_dir).fact)
 
 
@@ -251,7 +296,7 @@ def _silver_check(name):
         s = silver.build_silver(raw)
         return quality.silver_check_results(s, raw["crm_sales_details"])[name]
     run.__name__ = name
-    run.__doc__ = f"The silver check {name} over the extracts of ``source_dir``."
+    run.__doc__ = getattr(quality, name).__doc__
     return run
 
 
@@ -269,49 +314,60 @@ check_category_spaces = _silver_check("check_category_spaces")
 
 
 def marital_status_values(spark, source_dir):
+    """Distinct silver marital status values, for review."""
     return quality.marital_status_values(silver_tables(spark, source_dir)["crm_cust_info"])
 
 
 def product_line_values(spark, source_dir):
+    """Distinct silver product lines, for review."""
     return quality.product_line_values(silver_tables(spark, source_dir)["crm_prd_info"])
 
 
 def gender_values(spark, source_dir):
+    """Distinct silver ERP gender values, for review."""
     return quality.gender_values(silver_tables(spark, source_dir)["erp_cust_az12"])
 
 
 def country_values(spark, source_dir):
+    """Distinct silver countries, sorted, for review."""
     return quality.country_values(silver_tables(spark, source_dir)["erp_loc_a101"])
 
 
 def maintenance_values(spark, source_dir):
+    """Distinct silver maintenance values, for review."""
     return quality.maintenance_values(silver_tables(spark, source_dir)["erp_px_cat_g1v2"])
 
 
 def check_dim_customer_key(spark, source_dir):
+    """Customer dimension keys that appear more than once."""
     return quality.check_dim_customer_key(star(spark, source_dir).customers)
 
 
 def check_dim_product_key(spark, source_dir):
+    """Product dimension keys that appear more than once."""
     return quality.check_dim_product_key(star(spark, source_dir).products)
 
 
 def check_fact_orphans(spark, source_dir):
+    """Fact lines not connected to a real customer or product (-1 counts as unmatched)."""
     g = star(spark, source_dir)
     return quality.check_fact_orphans(g.fact, g.customers, g.products, unknown_is_orphan=True)
 
 
 def check_join_fanout(spark, source_dir):
+    """Customer ids the dashboard extract repeats, with their row count there."""
     s = silver_tables(spark, source_dir)
     return quality.check_join_fanout(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def silver_quality_checks(spark, source_dir):
+    """Violation count of each silver check."""
     raw = bronze(spark, source_dir)
     return quality.silver_quality_checks(silver.build_silver(raw), raw["crm_sales_details"])
 
 
 def gold_quality_checks(spark, source_dir):
+    """Violation count of each gold check."""
     s = silver_tables(spark, source_dir)
     return quality.gold_quality_checks(gold.build_star(spark, s), s)
 
@@ -319,14 +375,17 @@ def gold_quality_checks(spark, source_dir):
 # --------------------------------------------------------------- profiling
 
 def bronze_row_counts(spark, source_dir):
+    """Row count of each raw table."""
     return row_counts(spark, bronze(spark, source_dir))
 
 
 def bronze_profile(spark, source_dir):
+    """Column profile of every raw table: rows, NULLs, blanks, distinct values, percentages."""
     return profile_columns(spark, {f"bronze.{name}": df for name, df in bronze(spark, source_dir).items()})
 
 
 def bronze_preview(spark, source_dir):
+    """Any 20 unchanged rows of the raw sales table."""
     return preview(bronze(spark, source_dir)["crm_sales_details"], 20)
 
 
@@ -419,40 +478,49 @@ def stream_monthly_sales(spark, source_dir):
 # ---------------------------------------------------------------- insights
 
 def approx_monthly_customers(spark, source_dir):
+    """Approximate distinct buying customers per month (HyperLogLog++)."""
     return insights.approx_monthly_customers(star(spark, source_dir).fact)
 
 
 def approx_product_reach(spark, source_dir):
+    """Approximate distinct customers per product (HyperLogLog++)."""
     return insights.approx_product_reach(star(spark, source_dir).fact)
 
 
 def approx_order_value_quantiles(spark, source_dir):
+    """Orders per year with approximate median, 90th and 99th percentile order value."""
     return insights.approx_order_value_quantiles(star(spark, source_dir).fact)
 
 
 def category_year_over_year(spark, source_dir):
+    """Yearly sales per category with the previous calendar year and the percentage change."""
     g = star(spark, source_dir)
     return insights.category_year_over_year(g.fact, g.products)
 
 
 def customer_cohort_retention(spark, source_dir):
+    """Monthly retention of customers grouped by the month of their first purchase."""
     return insights.customer_cohort_retention(star(spark, source_dir).fact)
 
 
 def product_pair_affinity(spark, source_dir):
+    """Product pairs bought together in at least five orders, with their support."""
     return insights.product_pair_affinity(star(spark, source_dir).fact)
 
 
 def customer_rfm_clusters(spark, source_dir):
+    """Four behavioural customer clusters by standardised recency, frequency and spend."""
     g = star(spark, source_dir)
     return insights.customer_rfm_clusters(reports.report_customers(g.fact, g.customers))
 
 
 def monthly_sales_forecast(spark, source_dir):
+    """Straight-line forecast of the next twelve months of sales."""
     return insights.monthly_sales_forecast(star(spark, source_dir).fact)
 
 
 def customer_churn_scores(spark, source_dir):
+    """Probability that each customer buys nothing in the next six months."""
     return insights.customer_churn_scores(star(spark, source_dir).fact)
 
 
