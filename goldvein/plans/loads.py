@@ -257,3 +257,52 @@ def latest_batches(spark: SparkSession, warehouse: Warehouse | None = None, laye
         .collect()
     )
     return [r["batch_id"] for r in rows]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the extracts registered under their names) for
+# the row counts the publication and the refresh report.
+
+def _count_rows_sql(stage: str | None, named: list[tuple[str, str]]) -> str:
+    prefix = f"'{stage}' AS stage, " if stage else ""
+    label = "name" if stage else "relation_name"
+    counter = "row_count"
+    return "\nUNION ALL\n".join(
+        f"SELECT {prefix}'{name}' AS {label}, (SELECT count(*) FROM ({sql})) AS {counter}" for name, sql in named
+    )
+
+
+def _gold_counts(stage: str | None) -> str:
+    from goldvein.plans.gold import GOLD_RELATIONS_SQL
+    from goldvein.plans.silver import SILVER_RELATIONS_SQL
+    from goldvein.plans.sqltext import with_relations
+
+    star = SILVER_RELATIONS_SQL + GOLD_RELATIONS_SQL
+    named = [(f"gold.{name}", with_relations(f"SELECT * FROM {name}", star)) for name in GOLD_RELATIONS[:3]]
+    named += [("gold.report_customers", reports.REPORT_CUSTOMERS_SQL),
+              ("gold.report_products", reports.REPORT_PRODUCTS_SQL)]
+    return _count_rows_sql(stage, named)
+
+
+def _refresh_sql() -> str:
+    silver_by_source = {
+        "crm_cust_info": silver.SILVER_CUSTOMERS_SQL,
+        "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
+        "crm_sales_details": silver.SILVER_SALES_SQL,
+        "erp_loc_a101": silver.SILVER_LOCATIONS_SQL,
+        "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
+        "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
+    }
+    parts = [
+        _count_rows_sql("bronze", [(f"bronze.{n}", f"SELECT * FROM {n}") for n in SOURCE_SCHEMAS]),
+        _count_rows_sql("silver", [(f"silver.{n}", silver_by_source[n]) for n in SOURCE_SCHEMAS]),
+        quality.SILVER_QUALITY_CHECKS_SQL.replace("SELECT '", "SELECT 'silver_checks' AS stage, '"),
+        _gold_counts("gold"),
+        quality.GOLD_QUALITY_CHECKS_SQL.replace("SELECT '", "SELECT 'gold_checks' AS stage, '"),
+    ]
+    return "SELECT stage, name, row_count FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT * FROM ({p})" for p in parts) + "\n)"
+
+
+PUBLISH_GOLD_SQL = _gold_counts(None)
+REFRESH_WAREHOUSE_SQL = _refresh_sql()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from goldvein import jobs
-from goldvein.plans import analytics, gold, insights, quality, reports, silver
+from goldvein.plans import analytics, gold, insights, loads, quality, reports, silver
 from goldvein.streaming import sales_stream
 from goldvein.plans.sqltext import with_relations
 from tests.compare import assert_same_rows
@@ -48,6 +48,8 @@ for _name in (
     CASES[_name] = getattr(quality, _name.upper() + "_SQL")
 
 CASES["bronze_row_counts"] = jobs.BRONZE_ROW_COUNTS_SQL
+CASES["publish_gold"] = loads.PUBLISH_GOLD_SQL
+CASES["refresh_warehouse"] = loads.REFRESH_WAREHOUSE_SQL
 CASES["bronze_profile"] = jobs.BRONZE_PROFILE_SQL
 CASES["dashboard_extract"] = with_relations(gold.DASHBOARD_EXTRACT_SQL, _STAR)
 CASES["stream_monthly_sales"] = sales_stream.STREAM_MONTHLY_SALES_SQL
