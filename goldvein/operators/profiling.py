@@ -11,9 +11,9 @@ from pyspark.sql.types import DateType, IntegralType, StringType
 from goldvein.functions import fold_key
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` unchanged rows of a table."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
+    """Any ``n`` unchanged rows of a table; with ``order_by``, the first ``n`` in that order (a top-k)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

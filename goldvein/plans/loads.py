@@ -38,6 +38,21 @@ def write_observed(df: DataFrame, location: str) -> int:
     return int(observation.get["rows"])
 
 
+def full_refresh(
+    warehouse: Warehouse, layer: str, table: str, df: DataFrame, batch_id: str, schema=None
+) -> tuple[str, int]:
+    """Replace the rows of ``layer.table`` with ``df`` coerced to ``schema``; returns (folder, rows written).
+
+    The rows go to a new folder for ``batch_id`` (never over the current
+    rows), so a rerun replaces rather than adds; the caller makes the folder
+    current by auditing it.
+    """
+    if schema is not None:
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    location = warehouse.table_folder(layer, table, batch_id)
+    return location, write_observed(df, location)
+
+
 def _result(spark: SparkSession, rows: list[AuditRow]) -> DataFrame:
     return spark.createDataFrame(
         [(r.table_name, r.row_count, float(r.seconds), r.status) for r in rows], LOAD_RESULT_SCHEMA
@@ -65,10 +80,10 @@ def load_bronze(
     done: list[AuditRow] = []
     started = time.monotonic()
     for name, schema in SOURCE_SCHEMAS.items():
-        location = wh.table_folder("bronze", name, batch)
         t0 = time.monotonic()
         try:
-            rows = write_observed(read_extract(spark, sources[name], schema, fmt, verify=True), location)
+            extract = read_extract(spark, sources[name], schema, fmt, verify=True)
+            location, rows = full_refresh(wh, "bronze", name, extract, batch)
         except Exception as exc:
             failed = AuditRow(batch, "bronze", f"bronze.{name}", None, time.monotonic() - t0, FAILED, str(exc)[:4000])
             total = AuditRow(batch, "bronze", None, sum(r.row_count for r in done), time.monotonic() - started,
@@ -122,12 +137,11 @@ def load_silver(
     done: list[AuditRow] = []
     started = time.monotonic()
     for name, df in tables.items():
-        location = wh.table_folder("silver", name, batch)
         t0 = time.monotonic()
         try:
             if name == fail_on:
                 raise RuntimeError(f"write of silver.{name} refused on request")
-            rows = write_observed(df, location)
+            location, rows = full_refresh(wh, "silver", name, df, batch)
         except Exception as exc:
             failed = AuditRow(batch, "silver", f"silver.{name}", None, time.monotonic() - t0, FAILED, str(exc)[:4000])
             total = AuditRow(batch, "silver", None, None, time.monotonic() - started, FAILED,
@@ -177,8 +191,8 @@ def publish_gold(
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         if materialize:
-            location = wh.table_folder("gold", name, publish_id)
-            counts.append((f"gold.{name}", write_observed(df, location)))
+            location, rows = full_refresh(wh, "gold", name, df, publish_id)
+            counts.append((f"gold.{name}", rows))
             wh.register("gold", name, location, df.schema)
             stored = spark.read.schema(df.schema).parquet(location)
         else:

@@ -71,7 +71,7 @@ def _entity_measures(fact: DataFrame, key: str, other_key: str, other_name: str)
         F.sum("quantity").alias("total_quantity"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
-        (F.sum("price_sum") / F.sum("price_count")).alias("mean_line_price"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("mean_line_price"),
     )
     others = (
         lines.where(F.col(other_key).isNotNull())

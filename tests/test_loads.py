@@ -106,3 +106,18 @@ def test_publish_gold_and_refresh(spark, warehouse):
     assert views == {k[1]: v for k, v in counts.items() if k[0] == "gold"}
     audit = loads.load_audit(spark, warehouse, loads.latest_batches(spark, warehouse)).collect()
     assert len(audit) == 14 and {r.status for r in audit} == {"success"}
+
+
+def test_registered_jobs_are_rerun_safe(spark):
+    from goldvein import jobs
+
+    folder = os.path.join(data_root(), SMALL)
+    first = jobs.stream_sales_ingest(spark, folder).drop("dwh_create_date")
+    again = jobs.stream_sales_ingest(spark, folder).drop("dwh_create_date")
+    assert first.count() == spark.read.parquet(sources()["crm_sales_details"]).count()
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    preview = jobs.bronze_preview(spark, folder)
+    raw = spark.read.parquet(sources()["crm_sales_details"])
+    assert preview.count() == 20 and preview.exceptAll(raw).count() == 0
+    extract = [r.cst_id for r in jobs.dashboard_extract(spark, folder).collect()]
+    assert extract == sorted(extract)
