@@ -1,7 +1,7 @@
 """Warehouse loads: bronze, silver, gold publication, the whole refresh, and the audit.
 
-Row counts are observed on the writes themselves (``DataFrame.observe``), so
-counting costs no second pass over the data.
+Row counts are read from the footers of the files just written, so counting
+costs no second pass over the data.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldvein.plans import gold, quality, reports, silver
@@ -31,11 +31,19 @@ class LoadFailed(RuntimeError):
         self.result = result
 
 
-def write_observed(df: DataFrame, location: str) -> int:
-    """Write ``df`` as Parquet to a new folder and return the number of rows written."""
-    observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-    return int(observation.get["rows"])
+def write_counted(df: DataFrame, location: str) -> int:
+    """Write ``df`` as Parquet to a new folder and return the number of rows written.
+
+    The count comes from the Parquet footers of the new folder (Spark answers
+    ``count()`` from row-group metadata), so no data is read a second time.
+    """
+    df.write.mode("errorifexists").parquet(location)
+    return spark_count(df.sparkSession, df.schema, location)
+
+
+def spark_count(spark: SparkSession, schema, location: str) -> int:
+    """Rows stored in a Parquet folder, from its footers."""
+    return spark.read.schema(schema).parquet(location).count()
 
 
 def full_refresh(
@@ -50,7 +58,7 @@ def full_refresh(
     if schema is not None:
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
     location = warehouse.table_folder(layer, table, batch_id)
-    return location, write_observed(df, location)
+    return location, write_counted(df, location)
 
 
 def _result(spark: SparkSession, rows: list[AuditRow]) -> DataFrame:
