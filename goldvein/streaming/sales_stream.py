@@ -115,12 +115,17 @@ def start_monthly_sales(
     """Keep monthly totals current; each micro-batch publishes the complete totals as a new version.
 
     A version folder is ``epoch=<n>/attempt=<id>``; a replayed epoch writes a
-    new attempt beside any partial one instead of overwriting it.  Readers
-    take the newest epoch (see :func:`read_monthly_sales`).
+    new attempt beside any partial one instead of overwriting it.  Only after
+    a version is fully written is it recorded in ``<sink>/_commits``; readers
+    take the newest recorded version (see :func:`read_monthly_sales`), so a
+    version cut short by a lost driver or executor is never read.
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.parquet(f"{sink}/epoch={epoch:012d}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.coalesce(1).write.parquet(f"{sink}/epoch={epoch:012d}/attempt={attempt}")
+        marker = batch.sparkSession.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
+        marker.write.mode("append").parquet(f"{sink}/_commits")
 
     writer = (
         monthly_totals(clean_sales_columns(stream))
@@ -131,13 +136,22 @@ def start_monthly_sales(
     return _trigger(writer, available_now, processing_time).start()
 
 
+MONTHLY_SALES_SCHEMA = "order_month date, total_sales bigint, total_quantity bigint, line_count bigint"
+
+
 def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest published version of the monthly totals."""
-    versions = spark.read.parquet(sink)
-    newest = versions.agg(F.max(F.struct("epoch", "attempt")).alias("v")).select("v.epoch", "v.attempt")
-    return versions.join(newest, ["epoch", "attempt"]).select(
-        "order_month", "total_sales", "total_quantity", "line_count"
-    ).orderBy("order_month")
+    """The newest committed version of the monthly totals (empty before the first commit)."""
+    try:
+        commits = spark.read.schema("epoch long, attempt string").parquet(f"{sink}/_commits")
+        newest = commits.agg(F.max(F.struct("epoch", "attempt")).alias("v")).first()["v"]
+    except Exception as exc:  # no micro-batch has committed yet
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        newest = None
+    if newest is None:
+        return spark.createDataFrame([], MONTHLY_SALES_SCHEMA)
+    folder = f"{sink}/epoch={newest['epoch']:012d}/attempt={newest['attempt']}"
+    return spark.read.schema(MONTHLY_SALES_SCHEMA).parquet(folder).orderBy("order_month")
 
 
 # ---------------------------------------------------------------------------
