@@ -101,16 +101,10 @@ def silver_products(bronze: DataFrame, loaded_at=None) -> DataFrame:
     )
     # Start date then id order the versions; the remaining columns only make
     # the order total, so that repeated runs give the same end dates.
-    order = [
-        F.col("prd_start_dt").asc_nulls_first(),
-        F.col("prd_id").asc_nulls_first(),
-        F.col("cat_id").asc_nulls_first(),
-        F.col("prd_key").asc_nulls_first(),
-        F.col("prd_nm").asc_nulls_first(),
-        F.col("prd_cost").asc_nulls_first(),
-        F.col("prd_line").asc_nulls_first(),
-    ]
-    versions = derive_validity(prepared, ["__version_group"], "prd_start_dt", order, "prd_end_dt")
+    versions = derive_validity(
+        prepared, "__version_group", "prd_start_dt",
+        ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line"], "prd_end_dt",
+    )
     return versions.select(
         "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt",
         load_time(loaded_at).alias("dwh_create_date"),

@@ -280,3 +280,23 @@ def test_report_ages_and_product_segments(spark):
     prod = {r.product_key: r for r in reports.report_products(fact, products).collect()}
     assert prod[1].product_segment == "High-Performer" and prod[2].product_segment == "Mid-Range"
     assert prod[2].avg_selling_price is None and prod[1].avg_selling_price == 50001.0
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(
+    st.sampled_from(["A", "B", "C"]),
+    st.one_of(st.none(), st.dates(D(2020, 1, 1), D(2020, 1, 6))),
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.sampled_from(["x", "y", None]),
+), min_size=1, max_size=30))
+def test_validity_matches_a_lead_window(spark, rows):
+    from pyspark.sql import Window
+
+    from goldvein.operators.validity import derive_validity
+
+    df = spark.createDataFrame(rows, "grp string, start date, id int, name string")
+    got = derive_validity(df, "grp", "start", ["id", "name"], "end")
+    window = Window.partitionBy("grp").orderBy(
+        F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first())
+    expected = df.withColumn("end", F.date_sub(F.lead("start").over(window), 1))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
