@@ -31,15 +31,12 @@ def derive_validity(df: DataFrame, group: str, start: str, order: Sequence[str],
     tie_order = list(order) + others
     counted = df.groupBy(group, start, *tie_order).agg(F.count(F.lit(1)).alias("__copies"))
 
-    starts = counted.select(F.col(group).alias("__g"), F.col(start).alias("__s")).distinct()
-    by_start = Window.partitionBy("__g").orderBy(F.col("__s").asc_nulls_first())
-    following = starts.withColumn("__next", F.lead("__s").over(by_start))
-    last_of_tie = counted.groupBy(F.col(group).alias("__g2"), F.col(start).alias("__s2")).agg(
+    # One row per (record, start): the last row of the tie, then the next distinct start.
+    per_start = counted.groupBy(F.col(group).alias("__g"), F.col(start).alias("__s")).agg(
         F.max(F.struct(*[F.col(c) for c in tie_order])).alias("__last")
     )
-    per_start = following.join(
-        last_of_tie, (F.col("__g") == F.col("__g2")) & F.col("__s").eqNullSafe(F.col("__s2"))
-    ).drop("__g2", "__s2")
+    by_start = Window.partitionBy("__g").orderBy(F.col("__s").asc_nulls_first())
+    per_start = per_start.withColumn("__next", F.lead("__s").over(by_start))
 
     joined = counted.join(
         per_start, (F.col(group) == F.col("__g")) & F.col(start).eqNullSafe(F.col("__s")), "inner"
