@@ -96,13 +96,13 @@ def dashboard_extract_rows(spark, source_dir):
 def report_customers(spark, source_dir):
     """Customer report: orders, spend, recency, lifespan, age group and segment per customer with a dated sale."""
     g = star(spark, source_dir)
-    return reports.report_customers(g.fact, g.customers)
+    return reports.report_customers(g.fact, g.customers, fact_is_stored=False)
 
 
 def report_products(spark, source_dir):
     """Product report: orders, customers, revenue, recency, lifespan and segment per product with a dated sale."""
     g = star(spark, source_dir)
-    return reports.report_products(g.fact, g.products)
+    return reports.report_products(g.fact, g.products, fact_is_stored=False)
 
 
 # ---------------------------------------------------------------- analyses

@@ -44,9 +44,15 @@ def age_group(age):
     return expr.otherwise(F.lit(AGE_GROUP_OTHER))
 
 
-def _entity_measures(fact: DataFrame, key: str, other_key: str, other_name: str) -> DataFrame:
+def _entity_measures(
+    fact: DataFrame, key: str, other_key: str, other_name: str, fact_is_stored: bool = True
+) -> DataFrame:
     """Per entity of dated lines: distinct orders and distinct ``other_key``, sums, dates, mean line price.
 
+    With ``fact_is_stored`` false (the fact is computed on the fly from the
+    extracts) one aggregation does everything: Spark's distinct aggregation
+    shuffles on (entity, value) pairs, so the fact is built once.
+
     The two exact distinct counts are computed as two grouped steps each
     (entity and order, then entity; entity and other key, then entity) and
     joined on the entity key.  Both steps aggregate partially before their
@@ -57,6 +63,16 @@ def _entity_measures(fact: DataFrame, key: str, other_key: str, other_name: str)
     line_price = F.when(
         F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity").cast("double")
     )
+    if not fact_is_stored:
+        return lines.groupBy(key).agg(
+            F.count_distinct("order_number").alias("total_orders"),
+            F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
+            F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.avg(line_price).alias("mean_line_price"),
+            F.count_distinct(other_key).alias(other_name),
+        )
     per_order = lines.groupBy(key, "order_number").agg(
         F.sum(F.col("sales_amount").cast("long")).alias("sales"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
@@ -87,9 +103,15 @@ def _per_month(sales, lifespan):
     return F.when(lifespan == 0, sales).otherwise(int_div(sales, lifespan))
 
 
-def report_customers(fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per customer key with a dated sale: orders, spend, recency, lifespan, age group, segment."""
-    measures = _entity_measures(fact, "customer_key", "product_key", "total_products")
+def report_customers(
+    fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF, fact_is_stored: bool = True
+) -> DataFrame:
+    """One row per customer key with a dated sale: orders, spend, recency, lifespan, age group, segment.
+
+    ``fact_is_stored`` says whether reading the fact twice is cheap (a stored
+    table) or not (a plan computed from the extracts).
+    """
+    measures = _entity_measures(fact, "customer_key", "product_key", "total_products", fact_is_stored)
     joined = measures.join(
         customers.select("customer_key", "customer_number", "first_name", "last_name", "birthdate"),
         "customer_key",
@@ -122,9 +144,14 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF)
     return report.select(*REPORT_CUSTOMERS_COLUMNS)
 
 
-def report_products(fact: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per product key with a dated sale: orders, customers, revenue, recency, lifespan, segment."""
-    measures = _entity_measures(fact, "product_key", "customer_key", "total_customers")
+def report_products(
+    fact: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF, fact_is_stored: bool = True
+) -> DataFrame:
+    """One row per product key with a dated sale: orders, customers, revenue, recency, lifespan, segment.
+
+    ``fact_is_stored`` is as for :func:`report_customers`.
+    """
+    measures = _entity_measures(fact, "product_key", "customer_key", "total_customers", fact_is_stored)
     joined = measures.join(
         products.select("product_key", "product_name", "category", "subcategory", "cost"), "product_key", "left"
     )
