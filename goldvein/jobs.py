@@ -511,7 +511,7 @@ def product_pair_affinity(spark, source_dir):
 def customer_rfm_clusters(spark, source_dir):
     """Four behavioural customer clusters by standardised recency, frequency and spend."""
     g = star(spark, source_dir)
-    return insights.customer_rfm_clusters(reports.report_customers(g.fact, g.customers))
+    return insights.customer_rfm_clusters(reports.report_customers(g.fact, g.customers, fact_is_stored=False))
 
 
 def monthly_sales_forecast(spark, source_dir):
