@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldvein.llm import bpe, decontamination, toxicity as toxic
+from goldvein.llm import bpe, decontamination, personal_data, secrets, spans
+from goldvein.llm import toxicity as toxic
 from goldvein.llm.near_duplicates import near_duplicates
 from goldvein.llm.sizes import broadcast_if_small
 
@@ -85,3 +86,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def span_digests(found: DataFrame, base: str, every: str, kinds: tuple[str, ...], n_base: int) -> DataFrame:
+    """Counts per base kind, a digest of the base spans and a list of all spans of each document."""
+    return found.select(
+        "doc_id",
+        *[spans.count_kind(F.col(base), i).alias(f"n_{kinds[i]}") for i in range(n_base)],
+        F.sha2(spans.listed(F.col(base), kinds).cast("binary"), 256).alias("base_sha256"),
+        spans.listed(F.col(every), kinds).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    found = table(spark, folder, "documents").select("doc_id", secrets.secrets(F.col("text")).alias("found"))
+    return span_digests(found, "found.known", "found.all", secrets.KINDS, 3)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.personal_data(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    return span_digests(found, "known", "all", personal_data.KINDS, 4)
