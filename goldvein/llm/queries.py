@@ -8,14 +8,18 @@ each input row: ids, counts and digests that make two runs easy to compare.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldvein.llm import bpe, decontamination, personal_data, secrets, spans
+from goldvein.llm import bpe, decontamination, personal_data, secrets, spans, web_archive
+from goldvein.llm import quality as good
 from goldvein.llm import toxicity as toxic
 from goldvein.llm.near_duplicates import near_duplicates
 from goldvein.llm.sizes import broadcast_if_small
+from goldvein.llm.vector_duplicates import near_duplicate_vectors
+from goldvein.session import checkpoint_root, cut_lineage
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +112,41 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     found = personal_data.personal_data(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
     return span_digests(found, "known", "all", personal_data.KINDS, 4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding by cosine similarity; one of each group is kept."""
+    found = near_duplicate_vectors(table(spark, folder, "embeddings"))
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the folds is kept from training."""
+    held_out = fold(F.col("doc_id"), 3) == 1
+    docs = cut_lineage(table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"), good.text_statistics(F.col("text")).alias("statistics"),
+        held_out.alias("held_out"),
+    ))
+    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    model = good.fit(docs.where(~F.col("held_out")).join(labels, "id"))
+    scored = docs.select(F.col("id").alias("doc_id"), "held_out", good.quality(F.col("statistics"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list what reading them back finds.
+
+    The pages come without capture times; their numbers follow the crawl and stand in as seconds.
+    """
+    archives = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    start = F.lit(1_700_000_000)
+    captured = F.timestamp_seconds(start + F.col("page_id"))
+    web_archive.write_archives(table(spark, folder, "pages"), archives, captured)
+    return web_archive.capture_index(spark, archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )
