@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldvein.llm import bpe, decontamination, personal_data, secrets, spans, web_archive
+from goldvein.llm import bpe, decontamination, main_text, personal_data, secrets, spans, web_archive
 from goldvein.llm import quality as good
 from goldvein.llm import toxicity as toxic
 from goldvein.llm.near_duplicates import near_duplicates
@@ -150,3 +150,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.capture_index(spark, archives).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts and the like."""
+    pages = table(spark, folder, "pages")
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
