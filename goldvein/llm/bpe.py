@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Entries kept by each in-memory cache of a Python worker before it starts anew.
-CACHE_SIZE = 400_000
+#: Encoded words, and a fraction of the token pairs, that a Python worker remembers before it starts anew.
+CACHE_SIZE = 300_000
+TEXTS_AT_ONCE = 1000
 
 
 def byte_letters() -> list[str]:
@@ -59,12 +60,12 @@ class BytePairCodec:
             i: bytes(to_byte[c] for c in t) for t, i in vocabulary.items() if t not in special
         } | {i: t.encode() for t, i in special.items()}
         self._letters_of = {i: t for t, i in vocabulary.items()}
-        self._tokens = {
-            t: i for t, i in vocabulary.items() if t not in special and self._merged(t) == [t]
-        }
+        self._tokens = {t: i for t, i in vocabulary.items() if t not in special}
         self._prefixes = {t[:n] for t in self._tokens for n in range(len(t) + 1)}
         self._steps: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._halves = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self._ranks.items())}
+        self._edges: dict[tuple[int, int], list[tuple[str, int]]] = {}
+        self._compatible: dict[int, bool] = {}
         self._pre_tokens: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
 
@@ -86,70 +87,104 @@ class BytePairCodec:
         tokens that end there, the longest first."""
         state = next(seen[i:] for i in range(len(seen) + 1) if seen[i:] in self._prefixes)
         ends = (state[i:] for i in range(len(state)))
-        step = state, tuple((len(t), self._tokens[t]) for t in ends if t in self._tokens)
+        step = state, tuple(
+            (len(t), self._tokens[t]) for t in ends if t in self._tokens and self._merged(t) == [t]
+        )
         self._steps[seen] = step
         return step
 
-    def _fits(self, pair: tuple[int, int]) -> bool:
-        """Whether the two tokens stay as they are when their joined bytes are encoded."""
-        if len(self._compatible) >= 4 * CACHE_SIZE:
+    def _fits(self, pair: int) -> bool:
+        """Whether the two tokens stay as they are when their joined bytes are encoded.
+
+        Merges happen in the order of their ranks. The tokens fall apart if an end of the left one
+        merges with a beginning of the right one before either is merged within its own token.
+        """
+        if len(self._compatible) >= 2 * CACHE_SIZE:
             self._compatible.clear()
-        a, b = map(self._letters_of.__getitem__, pair)
-        fits = self._compatible[pair] = self._merged(a + b) == [a, b]
+        rank = self._ranks.get
+        never = len(self._ranks)
+        fits = not any(
+            rank((end, start), never) < own and rank((end, start), never) <= other
+            for end, own in self._edge(pair >> 32, 1)
+            for start, other in self._edge(pair & 0xFFFFFFFF, 0)
+        )
+        self._compatible[pair] = fits
         return fits
 
-    def _encode_pre_token(self, text: str) -> tuple[int, ...]:
-        known = self._pre_tokens.get(text)
-        if known is not None:
-            return known
-        letters = text.encode().decode("latin-1").translate(self._to_letters)
+    def _edge(self, token: int, side: int) -> list[tuple[str, int]]:
+        """The parts that form the token's left (0) or right (1) edge, each with the rank of the merge
+        that takes it up."""
+        known = self._edges.get((token, side))
+        if known is None:
+            part, rank = self._letters_of[token], len(self._ranks)
+            known = [(part, rank)]
+            while part in self._halves:
+                rank, halves = self._halves[part]
+                part = halves[side]
+                known.append((part, rank))
+            self._edges[token, side] = known
+        return known
+
+    def _learn(self, texts: list[str]) -> None:
+        """Encode the pre-tokens that are new in some texts, in alphabetical order, so that each goes
+        on from the prefix that it shares with the one before."""
+        ready, known = self._pre_tokens, self._words
+        if len(ready) + len(known) > CACHE_SIZE:
+            ready.clear()
+            known.clear()
+        fresh = [w for w in set(texts) if w not in ready and w not in known]
+        parts = {w: PRE_TOKEN.findall(w) for w in fresh}
         steps, compatible, fits = self._steps, self._compatible, self._fits
-        starts, tokens, state = [0], [-1], ""
-        for end, letter in enumerate(letters, 1):
-            seen = state + letter
-            state, matches = steps.get(seen) or self._step(seen)
-            for length, token in matches:
-                start = end - length
-                if start:
-                    pair = (tokens[start], token)
-                    fit = compatible.get(pair)
-                    if not (fits(pair) if fit is None else fit):
-                        continue
-                starts.append(start)
-                tokens.append(token)
-                break
-        ids, at = [], len(letters)
-        while at:
-            ids.append(tokens[at])
-            at = starts[at]
-        return self._keep(self._pre_tokens, text, tuple(reversed(ids)))
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        parts = PRE_TOKEN.findall(word)
-        if len(parts) == 1:
-            return self._encode_pre_token(word)
-        ids = tuple(chain.from_iterable(map(self._encode_pre_token, parts)))
-        return self._keep(self._words, word, ids)
-
-    @staticmethod
-    def _keep(cache: dict, key: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        if len(key) <= 64:
-            if len(cache) >= CACHE_SIZE:
-                cache.clear()
-            cache[key] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; the strings of special tokens become those tokens."""
-        ids: list[int] = []
-        ready, plain = self._words.get, self._pre_tokens.get
-        for part in self._special_split.split(text) if self._special_split else [text]:
-            if part in self._special:
-                ids.append(self._special[part])
-            elif part:
-                for word in words(part):
-                    ids += plain(word) or ready(word) or self._encode_word(word)
-        return ids
+        starts, tokens, states, last = [0], [-1], [""], ""
+        for text in sorted({p for own in parts.values() for p in own if p not in ready}):
+            letters = text.encode().decode("latin-1").translate(self._to_letters)
+            shared = 0
+            for a, b in zip(letters, last, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del starts[shared + 1 :], tokens[shared + 1 :], states[shared + 1 :]
+            last, state = letters, states[-1]
+            for end in range(shared + 1, len(letters) + 1):
+                seen = state + letters[end - 1]
+                state, matches = steps.get(seen) or self._step(seen)
+                for length, token in matches:
+                    start = end - length
+                    if start:
+                        pair = tokens[start] << 32 | token
+                        fit = compatible.get(pair)
+                        if not (fits(pair) if fit is None else fit):
+                            continue
+                    starts.append(start)
+                    tokens.append(token)
+                    break
+                states.append(state)
+            ids, at = [], len(letters)
+            while at:
+                ids.append(tokens[at])
+                at = starts[at]
+            ready[text] = tuple(reversed(ids))
+        for word, own in parts.items():
+            if len(own) > 1:
+                known[word] = tuple(chain.from_iterable(map(ready.__getitem__, own)))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts; the strings of special tokens become those tokens."""
+        pieces = [self._special_split.split(t) if self._special_split else [t] for t in texts]
+        cut = [[part if part in self._special else words(part) for part in own if part] for own in pieces]
+        self._learn([w for own in cut for part in own if isinstance(part, list) for w in part])
+        ready, known = self._pre_tokens.get, self._words.get
+        encoded = []
+        for own in cut:
+            ids: list[int] = []
+            for part in own:
+                if isinstance(part, str):
+                    ids.append(self._special[part])
+                else:
+                    for word in part:
+                        ids += ready(word) or known(word)
+            encoded.append(ids)
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids; bytes that are no valid UTF-8 become replacement characters."""
@@ -158,14 +193,15 @@ class BytePairCodec:
 
 #: A cut before one blank that stands between two visible characters never splits a pre-token.
 WORD_CUT = re.compile(r"(?<=\S)(?= \S)")
+LOOSE_BLANK = re.compile(r" \s|\s |\A | \Z")
 
 
 def words(text: str) -> list[str]:
     """The text cut at single blanks, each word with the blank before it."""
-    parts = text.split(" ")
-    if all(parts) and not any(p[0].isspace() or p[-1].isspace() for p in parts):
-        return [parts[0], *(" " + p for p in parts[1:])]
-    return WORD_CUT.split(text)
+    if LOOSE_BLANK.search(text):
+        return WORD_CUT.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
 
 
 CODECS: dict[int, BytePairCodec] = {}
@@ -194,9 +230,10 @@ def token_ids(text: Column, vocabulary: Broadcast) -> Column:
         own = codec(vocabulary)
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
-            for value in texts:
-                ids.extend(own.encode(value.as_py() or ""))
-                ends.append(len(ids))
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for found in own.encode([t.as_py() or "" for t in texts[at : at + TEXTS_AT_ONCE]]):
+                    ids.extend(found)
+                    ends.append(len(ids))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     return encode(text)

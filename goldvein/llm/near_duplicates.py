@@ -8,11 +8,12 @@ for each choice of symbols to leave out, and all such pairs meet in a bucket.
 
 Texts with equal sets are merged first. In the buckets a longer sketch discards
 pairs that are clearly less similar; the rest is confirmed on the full sets.
-Since only groups are wanted, pairs already known to be connected are skipped:
-the first round tries each document's best partner, later rounds try more of
-those in other groups, and the last one all of them, so no link between groups
-is lost. Buckets with many different texts are cut into blocks that meet in
-pairs, each in a task of its own.
+Since only groups are wanted, not all pairs are needed. First each document is
+compared with its best partner, which connects most copies. Groups that still
+have a promising pair between them then form a family, and the sets of a family
+are compared in one place, skipping what is already connected, so no link
+between groups is lost. Buckets and families with many different texts are cut
+into blocks that meet in pairs, each in a task of its own.
 
 Null texts and texts without words have an empty set and are near nothing.
 Rows that repeat an id are judged as one document and all returned. Only the id
@@ -21,7 +22,7 @@ and text columns are read, so other columns may have any name.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -30,15 +31,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldvein.llm.graph import connected_components
+from goldvein.llm.graph import connected_components, roots
+from goldvein.llm.sizes import broadcast_if_small
 from goldvein.session import cut_lineage
 
 CHUNKS, CHUNK_SYMBOLS, ERRORS = 6, 4, 1
 SKETCH = 128
 #: Deviations of the sketch's estimate, at the wanted similarity, that a pair may lie below it.
 MARGIN = 4
-#: Best partners in each other group that a document tries, by round; None: all.
-TRIES = (1, 8, None)
 FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,75 +115,121 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
 
 
 def in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Bucket members (``key``, ``id``) of buckets with several, with the ``block`` pairs they take part in.
+    """Members (``key``, ``id`` and more) of buckets with several, with the pairs of blocks they take part in.
 
-    ``own`` is a member's block. A bucket of up to ``block_size`` members is one block.
+    ``own`` is a member's block and ``block`` numbers the pair. A bucket of up to ``block_size``
+    members is one block.
     """
     counts = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / block_size).cast("int")
+    counts = counts.select("key", F.ceil(F.col("n") / block_size).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other),
     )
     return (
-        members.join(counts.withColumn("blocks", blocks), "key")
-        .withColumn("own", own)
-        .select("key", "id", "own", F.explode(pairs).alias("block"))
+        members.join(counts, "key").withColumn("own", own)
+        .select(*members.columns, "own", F.explode(pairs).alias("block"))
     )
 
 
-def candidates(members: DataFrame, least: int, tries: int | None) -> DataFrame:
-    """Pairs ``a``, ``b`` from different groups with at least ``least`` equal sketch symbols.
+Compare = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
-    ``members`` has ``key``, ``block``, ``own``, ``id``, ``sketch`` and ``group``.
-    """
 
-    def within(ids: np.ndarray, own: np.ndarray, groups: np.ndarray, sketch: np.ndarray) -> Iterator[tuple]:
-        split = own.min() != own.max()
-        for i in range(1, len(ids)):
-            open_to = groups[:i] != groups[i]
-            if split:
-                open_to &= own[:i] != own[i]
-            others = np.flatnonzero(open_to)
-            if len(others):
-                equal = np.count_nonzero(sketch[others] == sketch[i], axis=1)
-                near = equal >= least
-                others, equal = others[near], equal[near]
-                if tries is not None and len(others) > tries:
-                    best = np.argsort(-equal, kind="stable")
-                    best = best[np.argsort(groups[others[best]], kind="stable")]
-                    _, first, size = np.unique(groups[others[best]], return_index=True, return_counts=True)
-                    others = others[best[np.arange(len(best)) - np.repeat(first, size) < tries]]
-                for j in others:
-                    yield min(ids[i], ids[j]), max(ids[i], ids[j])
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+def pairs_by_block(members: DataFrame, compare: Compare) -> DataFrame:
+    """Pairs ``a``, ``b`` that ``compare`` finds among the rows of each ``key`` and ``block``."""
+
+    def found(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        pairs = [compare(rows.slice(i, j - i)) for i, j in zip([0, *cuts], [*cuts, len(rows)], strict=True) if j - i > 1]
+        ends = np.concatenate([np.zeros((2, 0), np.int64), *[np.array(p, np.int64) for p in pairs]], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(ends, axis=1)], ["a", "b"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
         for batch in batches:
-            rest = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            keys = rest["key"].to_numpy(), rest["block"].to_numpy()
+            rows = pa.Table.from_batches([*rest, batch])
+            keys = [rows[c].to_numpy() for c in ("key", "block")]
             cuts = np.flatnonzero((np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0)) + 1
             if len(cuts):
-                yield from found(rest.slice(0, cuts[-1]), cuts[:-1])
-                rest = rest.slice(cuts[-1])
-        if rest is not None and len(rest):
-            yield from found(rest, np.zeros(0, np.int64))
+                yield found(rows.slice(0, cuts[-1]), cuts[:-1])
+                rows = rows.slice(cuts[-1])
+            rest = rows.to_batches()
+        if rest:
+            yield found(pa.Table.from_batches(rest), np.zeros(0, np.int64))
+
+    dealt = members.repartition("key", "block").sortWithinPartitions("key", "block")
+    return dealt.mapInArrow(blocks, "a long, b long").distinct()
+
 
-    def found(rows: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def near_by_sketch(least: int, across: bool) -> Compare:
+    """Compares the sketches of a bucket: pairs with at least ``least`` equal symbols.
+
+    Gives each row's best partner among the rows before it or, with ``across``, links between the
+    groups that have such a pair, as few as connect them.
+    """
+
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, own, groups = (rows[c].to_numpy() for c in ("id", "own", "group"))
+        if across and groups.min() == groups.max():
+            return ids[:0], ids[:0]
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-        edges = set()
-        for start, end in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            if end - start > 1:
-                edges.update(within(*(x[start:end] for x in (ids, own, groups, sketch))))
-        a, b = zip(*edges, strict=True) if edges else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    dealt = members.repartition("key", "block").sortWithinPartitions("key", "block")
-    return dealt.select("key", "block", "own", "id", "group", "sketch").mapInArrow(
-        pairs, "a long, b long"
-    ).distinct()
+        split = own.min() != own.max()
+        a, b = [], []
+        for i in range(1, len(ids)):
+            equal = np.count_nonzero(sketch[:i] == sketch[i], axis=1)
+            if split:
+                equal[own[:i] == own[i]] = 0
+            if across:
+                near = np.unique(groups[:i][(equal >= least) & (groups[:i] != groups[i])])
+                a.append(near)
+                b.append(np.full(len(near), groups[i]))
+            elif equal[best := equal.argmax()] >= least:
+                a.append([min(ids[i], ids[best])])
+                b.append([max(ids[i], ids[best])])
+        if not a:
+            return ids[:0], ids[:0]
+        a, b = np.concatenate(a), np.concatenate(b)
+        return roots(a, b) if across and len(a) else (a, b)
+
+    return compare
+
+
+def similar_sets(percent: int) -> Compare:
+    """Compares the full sets of a family: links between its groups, as few as connect what is similar."""
+
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids, own, groups = (rows[c].to_numpy() for c in ("id", "own", "group"))
+        groups = np.unique(groups, return_inverse=True)[1]
+        sets = [np.frombuffer(s, np.uint64) for s in rows["set"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        held = np.zeros(len(values) + 1, bool)
+        split = own.min() != own.max()
+        a, b = [], []
+        for i in range(1, len(ids)):
+            small, large = np.minimum(sizes[:i], sizes[i]), np.maximum(sizes[:i], sizes[i])
+            open_to = (groups[:i] != groups[i]) & (100 * small >= percent * large)
+            if split:
+                open_to &= own[:i] != own[i]
+            others = np.flatnonzero(open_to)
+            if not len(others):
+                continue
+            mine = flat[starts[i] : starts[i] + sizes[i]]
+            held[mine] = True
+            counts = sizes[others]
+            at = np.cumsum(counts) - counts
+            places = np.arange(counts.sum()) + np.repeat(starts[others] - at, counts)
+            shared = np.add.reduceat(held[flat[places]].astype(np.int64), at)
+            held[mine] = False
+            for j in others[100 * shared >= percent * (counts + sizes[i] - shared)]:
+                if groups[j] != groups[i]:
+                    a.append(min(ids[i], ids[j]))
+                    b.append(max(ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+        return np.array(a, np.int64), np.array(b, np.int64)
+
+    return compare
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -202,6 +248,25 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_set", "b_set")).select("a", "b")
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``set`` (sorted hashes as bytes) of the texts with the given ids."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingles(t.as_py(), width, hashes).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "set"])
+
+    wanted = texts.join(broadcast_if_small(ids), "id", "left_semi")
+    return cut_lineage(wanted.mapInArrow(hashed, "id long, set binary").dropDuplicates(["id"]))
+
+
+def labelled(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """``id`` and ``group``, the smallest id that the links connect it to."""
+    found = ids.join(connected_components(links), "id", "left")
+    return cut_lineage(found.select("id", F.coalesce("component", "id").alias("group")))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -216,41 +281,28 @@ def near_duplicates(
     least ``percent`` per cent; groups are what such links connect.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    share = percent / 100
+    least = int(SKETCH * share - MARGIN * (SKETCH * share * (1 - share)) ** 0.5)
     prints = cut_lineage(fingerprints(texts, width))
     classes = prints.where("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys")
     )
     classes = cut_lineage(classes)
-    members = cut_lineage(in_blocks(classes.select("id", F.explode("keys").alias("key")), block_size))
-    met = members.select("id").distinct()
-
-    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingles(t.as_py(), width, hashes).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.large_binary()).cast(pa.binary())], ["id", "set"])
-
-    share = percent / 100
-    least = int(SKETCH * share - MARGIN * (SKETCH * share * (1 - share)) ** 0.5)
-    groups = classes.select("id", F.col("id").alias("group"))
-    sketches = classes.select("id", "sketch")
-    links = None
-    sets = None
-    for tries in TRIES:
-        labelled = members.join(sketches, "id").join(groups, "id")
-        pairs = cut_lineage(candidates(labelled, least, tries))
-        if pairs.isEmpty():
-            break
-        if sets is None:
-            sets = cut_lineage(
-                texts.join(met, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(shingle_sets, "id long, set binary")
-            )
-        new = confirmed(pairs, sets, percent)
-        links = cut_lineage(new if links is None else links.union(new))
-        groups = cut_lineage(
-            classes.select("id").join(connected_components(links), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("group"))
-        )
+    buckets = cut_lineage(in_blocks(classes.select(F.explode("keys").alias("key"), "id"), block_size))
+    members = buckets.join(classes.select("id", "sketch"), "id")
+
+    best = cut_lineage(pairs_by_block(members.withColumn("group", F.col("id")), near_by_sketch(least, across=False)))
+    ids = best.select(F.col("a").alias("id")).union(best.select("b")).distinct()
+    links = cut_lineage(confirmed(best, shingle_sets(texts, ids, width), percent))
+    groups = labelled(classes.select("id"), links)
+
+    near = pairs_by_block(members.join(groups, "id"), near_by_sketch(least, across=True))
+    families = connected_components(near).select(F.col("id").alias("group"), F.col("component").alias("key"))
+    relatives = groups.join(families, "group")
+    blocks = in_blocks(relatives.select("key", "id", "group"), block_size // 2)
+    sets = shingle_sets(texts, relatives.select("id"), width)
+    more = pairs_by_block(blocks.join(sets, "id"), similar_sets(percent))
+    groups = labelled(classes.select("id"), links.union(more))
     by_class = classes.select("digest", "id").join(groups, "id").select("digest", F.col("group").alias("component"))
     return prints.join(by_class, "digest", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
