@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,10)"
-
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -25,10 +23,18 @@ def int_mean(c: Column | str) -> Column:
 
 
 def percent_of(part: Column | str, whole: Column | str, places: int = 2, as_type: str = "double") -> Column:
-    """100 x part / whole, computed exactly and rounded half away from zero; NULL for a zero whole."""
-    p, w = _col(part).cast(_EXACT), _col(whole).cast(_EXACT)
-    ratio = F.when(w != 0, F.try_divide(p * F.lit(100), w))
-    return F.round(ratio, places).cast(as_type)
+    """100 x part / whole of two whole numbers, rounded once, half away from zero; NULL for a zero whole.
+
+    The quotient in units of the last place is found by whole-number arithmetic, so no digit beyond
+    it is ever rounded first.
+    """
+    whole_number = "decimal(38,0)"
+    p, w = _col(part).cast(whole_number), _col(whole).cast(whole_number)
+    top = (F.abs(p) * F.lit(200 * 10**places) + F.abs(w)).cast(whole_number)
+    bottom = F.when(w != 0, (F.abs(w) * F.lit(2)).cast(whole_number))
+    units = ((top - top % bottom).cast(whole_number) / bottom).cast(whole_number)
+    signed = F.when((p < 0) != (w < 0), -units).otherwise(units)
+    return (signed / F.lit(10**places)).cast(f"decimal(38,{places})").cast(as_type)
 
 
 def repair_price(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:

@@ -417,9 +417,10 @@ def refresh_warehouse(spark, source_dir):
 
 def load_audit(spark, source_dir):
     """Audit rows of one bronze load and one silver load of the extracts."""
-    loads.load_bronze(spark, extract_paths(source_dir))
-    loads.load_silver(spark)
-    return loads.load_audit(spark, batch_ids=loads.latest_batches(spark))
+    batches = new_batch_id(), new_batch_id()
+    loads.load_bronze(spark, extract_paths(source_dir), batch_id=batches[0])
+    loads.load_silver(spark, batch_id=batches[1])
+    return loads.load_audit(spark, batch_ids=batches)
 
 
 def dashboard_extract(spark, source_dir):

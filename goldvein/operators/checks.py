@@ -50,22 +50,15 @@ def orphans(
 ) -> DataFrame:
     """Fact rows whose key has no row in its dimension; ``unknown_key`` may count as unmatched too.
 
-    Key sets are compared first: the distinct keys of the fact (aggregated
-    before any shuffle) are anti-joined with the dimension's keys, giving the
-    orphan keys.  Fact rows are then flagged against that set, which is small
-    whenever the star schema is healthy, so adaptive execution can broadcast
-    it after measuring it instead of shuffling the fact; if it is large, an
-    ordinary shuffle join keeps the result exact.  Repeated rows stay repeated.
+    The fact is read once and meets each dimension's distinct keys in a left
+    join. Repeated rows stay repeated.
     """
-    out = fact
-    missing = None
+    out, missing = fact, F.lit(False)
     for i, (key, dim) in enumerate(links):
-        flag = f"__orphan_{i}"
-        fact_keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
-        bad = fact_keys.join(dim.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+        flag = f"__known_{i}"
+        known = dim.select(key).where(F.col(key).isNotNull()).distinct()
         if unknown_key is not None:
-            bad = bad.unionByName(fact_keys.where(F.col(key) == unknown_key)).distinct()
-        out = out.join(bad.withColumn(flag, F.lit(True)), key, "left")
-        test = F.col(flag).isNotNull() | F.col(key).isNull()
-        missing = test if missing is None else missing | test
+            known = known.where(F.col(key) != unknown_key)
+        out = out.join(known.withColumn(flag, F.lit(True)), key, "left")
+        missing = missing | F.col(flag).isNull()
     return out.where(missing).select(*fact.columns)

@@ -64,6 +64,11 @@ def lookup_key(
     dimension only when its measured size is under the broadcast threshold,
     and otherwise shuffles both sides on the key, splitting a skewed key (a
     dominant customer, or the NULL keys) across several tasks.
+
+    The lookup has each business key once, which lets the optimizer drop the
+    join from any query that does not use the key. It is dealt out by the
+    dimension's key so that the join shuffles both of its sides itself; only
+    then can a skewed key be split.
     """
     match_col = "__lookup_match"
     out_col = "__lookup_key"
@@ -71,6 +76,9 @@ def lookup_key(
         dim.where(F.col(surrogate) != unknown_key)
         .select(dim_key.alias(match_col), F.col(surrogate).alias(out_col))
         .where(F.col(match_col).isNotNull())
+        .groupBy(match_col)
+        .agg(F.min(out_col).alias(out_col))
+        .repartition(F.col(out_col))
     )
     joined = fact.withColumn(match_col, fact_key).join(lookup, on=match_col, how="left")
     return joined.withColumn(out_name, F.coalesce(F.col(out_col), F.lit(unknown_key).cast("long"))).drop(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from goldvein.functions import fold_key
+from goldvein.functions import fold_key, percent_of
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
@@ -26,11 +26,6 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return out
 
 
-def _percent(count: Column, total: Column) -> Column:
-    exact = count.cast("decimal(38,6)") * F.lit(100) / total.cast("decimal(38,6)")
-    return F.when(total > 0, F.round(exact, 2)).cast("decimal(6,2)")
-
-
 def _value_columns(col: Column, dtype) -> tuple[Column, Column, Column]:
     """(text form, numeric form, blank flag) of a value; exactly one form is set for a non-NULL value.
 
@@ -102,6 +97,6 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         F.when(~empty, F.col("null_count")).cast("long").alias("null_count"),
         F.when(~empty, F.col("blank_count")).cast("long").alias("blank_count"),
         F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
-        _percent(F.col("null_count"), total).alias("null_percentage"),
-        _percent(F.col("blank_count"), total).alias("blank_percentage"),
+        percent_of("null_count", total, 2, "decimal(6,2)").alias("null_percentage"),
+        percent_of("blank_count", total, 2, "decimal(6,2)").alias("blank_percentage"),
     ).orderBy("table_name", "column_id")

@@ -74,6 +74,7 @@ def load_bronze(
     sources: Mapping[str, str],
     warehouse: Warehouse | None = None,
     fmt: str | None = None,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Load the six extracts unchanged into ``bronze.<name>``, in source order.
 
@@ -84,7 +85,7 @@ def load_bronze(
     """
     wh = warehouse or Warehouse(spark)
     spark.sql("CREATE NAMESPACE IF NOT EXISTS bronze")
-    batch = new_batch_id()
+    batch = batch_id or new_batch_id()
     done: list[AuditRow] = []
     started = time.monotonic()
     for name, schema in SOURCE_SCHEMAS.items():
@@ -93,9 +94,9 @@ def load_bronze(
             extract = read_extract(spark, sources[name], schema, fmt, verify=True)
             location, rows = full_refresh(wh, "bronze", name, extract, batch)
         except Exception as exc:
-            failed = AuditRow(batch, "bronze", f"bronze.{name}", None, time.monotonic() - t0, FAILED, str(exc)[:4000])
+            failed = AuditRow(batch, "bronze", f"bronze.{name}", None, time.monotonic() - t0, FAILED, str(exc))
             total = AuditRow(batch, "bronze", None, sum(r.row_count for r in done), time.monotonic() - started,
-                             FAILED, f"bronze.{name}: {str(exc)[:2000]}")
+                             FAILED, f"bronze.{name}: {exc}")
             wh.append_audit(done + [failed, total])
             raise LoadFailed(f"bronze load stopped at {name}", _result(spark, done + [failed])) from exc
         done.append(AuditRow(batch, "bronze", f"bronze.{name}", rows, time.monotonic() - t0, SUCCESS, None, location))
@@ -129,6 +130,7 @@ def load_silver(
     loaded_at=None,
     as_of=DEFAULT_AS_OF,
     fail_on: str | None = None,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Clean the current bronze tables into six silver tables published together.
 
@@ -141,7 +143,7 @@ def load_silver(
     wh = warehouse or Warehouse(spark)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     tables = silver.build_silver(read_bronze(spark, wh), as_of, stamp)
-    batch = new_batch_id()
+    batch = batch_id or new_batch_id()
     done: list[AuditRow] = []
     started = time.monotonic()
     for name, df in tables.items():
@@ -151,9 +153,9 @@ def load_silver(
                 raise RuntimeError(f"write of silver.{name} refused on request")
             location, rows = full_refresh(wh, "silver", name, df, batch)
         except Exception as exc:
-            failed = AuditRow(batch, "silver", f"silver.{name}", None, time.monotonic() - t0, FAILED, str(exc)[:4000])
+            failed = AuditRow(batch, "silver", f"silver.{name}", None, time.monotonic() - t0, FAILED, str(exc))
             total = AuditRow(batch, "silver", None, None, time.monotonic() - started, FAILED,
-                             f"silver.{name}: {str(exc)[:2000]}")
+                             f"silver.{name}: {exc}")
             wh.append_audit(done + [failed, total])
             raise LoadFailed(f"silver load stopped at {name}; previous batch stays current",
                              _result(spark, done + [failed])) from exc

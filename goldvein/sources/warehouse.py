@@ -69,19 +69,24 @@ class Warehouse:
 
     # ------------------------------------------------------------ audit
     def append_audit(self, rows: list[AuditRow]) -> None:
-        """Append rows to the audit table (a single Spark write of a few driver-built rows)."""
+        """Append rows to the audit table (a single Spark write of a few driver-built rows).
+
+        Every append has a folder of its own, so loads that overlap cannot disturb each other.
+        """
         recorded = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         data = [
             (r.batch_id, r.layer, r.table_name, r.row_count, float(r.seconds), r.status, r.error_message,
              r.location, recorded)
             for r in rows
         ]
-        self.spark.createDataFrame(data, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        self.spark.createDataFrame(data, AUDIT_SCHEMA).coalesce(1).write.parquet(
+            f"{self.audit_path}/{new_batch_id()}"
+        )
 
     def audit(self) -> DataFrame:
         """The whole audit table (empty if nothing was loaded yet)."""
         try:
-            return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+            return self.spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.audit_path)
         except Exception as exc:  # the folder does not exist before the first load
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], AUDIT_SCHEMA)

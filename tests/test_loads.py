@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from goldvein.plans import loads
 from goldvein.schemas import SOURCE_TABLES
 from goldvein.sources.extracts import extract_paths, read_extract
-from goldvein.sources.warehouse import Warehouse
+from goldvein.sources.warehouse import AuditRow, Warehouse
 from tests.conftest import data_root
 
 SMALL = "sf0.001"
@@ -121,3 +122,12 @@ def test_registered_jobs_are_rerun_safe(spark):
     assert preview.count() == 20 and preview.exceptAll(raw).count() == 0
     extract = [r.cst_id for r in jobs.dashboard_extract(spark, folder).collect()]
     assert extract == sorted(extract)
+
+
+def test_parallel_audit_appends_lose_no_row(spark, warehouse):
+    rows = [AuditRow(f"b{i}", "bronze", None, i, 0.0, "failed", "x" * 10_000) for i in range(24)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda r: warehouse.append_audit([r]), rows))
+    stored = warehouse.audit().collect()
+    assert sorted(r.batch_id for r in stored) == sorted(r.batch_id for r in rows)
+    assert {len(r.error_message) for r in stored} == {10_000}

@@ -48,3 +48,13 @@ def test_scans_prune_columns_and_push_filters(spark, folder):
 def test_customer_dedup_limits_rows_before_the_shuffle(spark, folder):
     plan = plan_text(jobs.silver_customers(spark, folder))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["total_sales", "total_quantity", "average_price", "order_line_count"])
+def test_measures_of_the_fact_join_no_dimension(spark, folder, name):
+    assert "Join" not in plan_text(getattr(jobs, name)(spark, folder))
+
+
+def test_orphan_check_reads_the_sales_lines_once(spark, folder):
+    plan = jobs.check_fact_orphans(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "sls_ord_num" in line for line in plan.splitlines()) == 1

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from goldvein.functions import (
+    percent_of,
     blank_to_null,
     decode_codes,
     month_boundaries,
@@ -300,3 +302,12 @@ def test_validity_matches_a_lead_window(spark, rows):
         F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first())
     expected = df.withColumn("end", F.date_sub(F.lead("start").over(window), 1))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("part", "whole", "percent"),
+    [(5001, 10001, 50.00), (1, 8, 12.5), (1, 800, 0.13), (-1, 800, -0.13), (1, 3, 33.33), (5, 0, None), (None, 5, None)],
+)
+def test_percentages_are_rounded_once(spark, part, whole, percent):
+    row = spark.createDataFrame([(part, whole)], "part long, whole long").select(percent_of("part", "whole")).first()
+    assert row[0] == percent
