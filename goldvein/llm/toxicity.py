@@ -37,6 +37,8 @@ SLOTS = 1 << SLOT_BITS
 ROLL, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 START, END = "\x02", "\x03"
 WORD = re.compile(r"\w+")
+#: Texts and words that are judged together, and words whose figures a task remembers.
+TEXTS_AT_ONCE, WORDS_AT_ONCE, KNOWN_WORDS = 500, 10_000, 300_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -72,11 +74,11 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     """Toxic and ordinary documents that hold each word, from columns ``text`` and ``label``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             seen = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 seen[label.as_py() == 1].update(set(words_of(text.as_py())))
-            words = list(seen[0] | seen[1])
+            words = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_pydict({
                 "word": pa.array(words, pa.string()),
                 "ordinary": pa.array([seen[0][w] for w in words], pa.int64()),
@@ -159,19 +161,27 @@ class ToxicityModel:
             likelihoods.append(np.log(np.where(total > 0, smooth / np.maximum(total, 1), lower) + 1e-12))
         return np.bincount(word, (likelihoods[1] - likelihoods[0]) * (place > 0), len(words))
 
-    def figures(self, texts: list[str | None]) -> np.ndarray:
-        """Per text: the normalised difference of its most toxic word, and that of the whole text."""
-        found = [words_of(t) for t in texts]
-        distinct = list(set().union(*found))
-        by_word = dict(zip(distinct, self.differences(distinct).tolist(), strict=True))
+    def figures(self, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
+        """Per text: the normalised difference of its most toxic word, and that of the whole text.
+
+        ``known`` remembers the differences of words between calls.
+        """
         figures = np.zeros((len(texts), 2))
-        for row, words in enumerate(found):
-            if words:
-                own = [by_word[w] for w in words]
-                figures[row] = (
-                    max(d / (len(w) + 1) for d, w in zip(own, words, strict=True)),
-                    sum(own) / (sum(map(len, words)) + len(words)),
-                )
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            found = [words_of(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            fresh = [w for w in set().union(*found) if w not in known]
+            for first in range(0, len(fresh), WORDS_AT_ONCE):
+                part = fresh[first : first + WORDS_AT_ONCE]
+                known.update(zip(part, self.differences(part).tolist(), strict=True))
+            for row, words in enumerate(found, at):
+                if words:
+                    own = [known[w] for w in words]
+                    figures[row] = (
+                        max(d / (len(w) + 1) for d, w in zip(own, words, strict=True)),
+                        sum(own) / (sum(map(len, words)) + len(words)),
+                    )
         return figures
 
     def probabilities(self, figures: np.ndarray) -> np.ndarray:
@@ -263,8 +273,9 @@ def figures(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("expression double, whole double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, float] = {}
         for texts in batches:
-            found = model.value.figures(texts.to_pylist())
+            found = model.value.figures(texts.to_pylist(), known)
             yield pa.StructArray.from_arrays([pa.array(f) for f in found.T.copy()], ["expression", "whole"])
 
     return measure(text)
@@ -275,7 +286,8 @@ def toxicity(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, float] = {}
         for texts in batches:
-            yield pa.array(model.value.probabilities(model.value.figures(texts.to_pylist())))
+            yield pa.array(model.value.probabilities(model.value.figures(texts.to_pylist(), known)))
 
     return score(text)
