@@ -25,12 +25,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from goldvein.llm.sizes import bound_batches
+
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded words, and a fraction of the token pairs, that a Python worker remembers before it starts anew.
-CACHE_SIZE = 300_000
-TEXTS_AT_ONCE = 1000
+CACHE_SIZE = 120_000
+TEXTS_AT_ONCE = 500
 
 
 def byte_letters() -> list[str]:
@@ -218,6 +220,7 @@ def codec(definition: Broadcast) -> BytePairCodec:
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The vocabulary file (a few MB, whatever the corpus) for all executors."""
+    bound_batches(spark)
     with open(path, encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 

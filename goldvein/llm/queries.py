@@ -17,13 +17,14 @@ from goldvein.llm import bpe, decontamination, main_text, personal_data, secrets
 from goldvein.llm import quality as good
 from goldvein.llm import toxicity as toxic
 from goldvein.llm.near_duplicates import near_duplicates
-from goldvein.llm.sizes import broadcast_if_small
+from goldvein.llm.sizes import bound_batches, broadcast_if_small
 from goldvein.llm.vector_duplicates import near_duplicate_vectors
 from goldvein.session import checkpoint_root, cut_lineage
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,6 +1,6 @@
-"""Broadcasting behind a check of the size."""
+"""Limits on what is broadcast and on what a Python task holds at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     Meant for narrow tables such as ids with a label, where a million rows take a few dozen MB.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def bound_batches(spark: SparkSession, most_bytes: int = 8_000_000) -> None:
+    """Hand texts to Python tasks in batches of a few MB, however long they are, unless the session says otherwise."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, most_bytes)
