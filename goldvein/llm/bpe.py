@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -30,7 +31,7 @@ from goldvein.llm.sizes import bound_batches
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Encoded words, and a fraction of the token pairs, that a Python worker remembers before it starts anew.
+#: Encoded words, and half of the token pairs, that a Python worker remembers before it starts anew.
 CACHE_SIZE = 120_000
 TEXTS_AT_ONCE = 500
 
@@ -68,8 +69,8 @@ class BytePairCodec:
         self._halves = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self._ranks.items())}
         self._edges: dict[tuple[int, int], list[tuple[str, int]]] = {}
         self._compatible: dict[int, bool] = {}
-        self._pre_tokens: dict[str, tuple[int, ...]] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def _merged(self, letters: str) -> list[str]:
         """Plain merging of a short string, the lowest rank first."""
@@ -127,18 +128,28 @@ class BytePairCodec:
             self._edges[token, side] = known
         return known
 
+    def _unknown(self, texts: set[str]) -> list[str]:
+        """The texts without remembered ids. Those remembered from before the last fresh start are taken
+        over, so frequent words are encoded once and rare ones are forgotten."""
+        known, older, unknown = self._known, self._older, []
+        for text in texts:
+            if text not in known:
+                if ids := older.get(text):
+                    known[text] = ids
+                else:
+                    unknown.append(text)
+        return unknown
+
     def _learn(self, texts: list[str]) -> None:
         """Encode the pre-tokens that are new in some texts, in alphabetical order, so that each goes
         on from the prefix that it shares with the one before."""
-        ready, known = self._pre_tokens, self._words
-        if len(ready) + len(known) > CACHE_SIZE:
-            ready.clear()
-            known.clear()
-        fresh = [w for w in set(texts) if w not in ready and w not in known]
-        parts = {w: PRE_TOKEN.findall(w) for w in fresh}
+        if len(self._known) > CACHE_SIZE:
+            self._older, self._known = self._known, {}
+        known = self._known
+        parts = {w: PRE_TOKEN.findall(w) for w in self._unknown(set(texts))}
         steps, compatible, fits = self._steps, self._compatible, self._fits
         starts, tokens, states, last = [0], [-1], [""], ""
-        for text in sorted({p for own in parts.values() for p in own if p not in ready}):
+        for text in sorted(self._unknown({p for own in parts.values() for p in own})):
             letters = text.encode().decode("latin-1").translate(self._to_letters)
             shared = 0
             for a, b in zip(letters, last, strict=False):
@@ -165,17 +176,17 @@ class BytePairCodec:
             while at:
                 ids.append(tokens[at])
                 at = starts[at]
-            ready[text] = tuple(reversed(ids))
+            known[text] = tuple(reversed(ids))
         for word, own in parts.items():
             if len(own) > 1:
-                known[word] = tuple(chain.from_iterable(map(ready.__getitem__, own)))
+                known[word] = tuple(chain.from_iterable(map(known.__getitem__, own)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts; the strings of special tokens become those tokens."""
         pieces = [self._special_split.split(t) if self._special_split else [t] for t in texts]
         cut = [[part if part in self._special else words(part) for part in own if part] for own in pieces]
         self._learn([w for own in cut for part in own if isinstance(part, list) for w in part])
-        ready, known = self._pre_tokens.get, self._words.get
+        known = self._known
         encoded = []
         for own in cut:
             ids: list[int] = []
@@ -184,7 +195,7 @@ class BytePairCodec:
                     ids.append(self._special[part])
                 else:
                     for word in part:
-                        ids += ready(word) or known(word)
+                        ids += known[word]
             encoded.append(ids)
         return encoded
 
@@ -249,6 +260,10 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
         for lists in batches:
-            yield pa.array((own.decode(x.as_py() or []) for x in lists), pa.string())
+            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            sizes = np.where(lists.is_valid().to_numpy(zero_copy_only=False), np.diff(ends), 0)
+            yield pa.array(
+                (own.decode(flat[at : at + n].tolist()) for at, n in zip(ends, sizes, strict=False)), pa.string()
+            )
 
     return decode(ids)
