@@ -43,14 +43,28 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(shifted)) for b in range(256)]
 
 
-class BytePairCodec:
-    """Encoder and decoder for one byte-level vocabulary, given as the text of its JSON file."""
+class Decoder:
+    """Decoder for one byte-level vocabulary, given as the text of its JSON file."""
 
     def __init__(self, definition: str):
         model = json.loads(definition)
-        letters = byte_letters()
-        self._to_letters = dict(enumerate(letters))
-        to_byte = {letter: byte for byte, letter in enumerate(letters)}
+        to_byte = {letter: byte for byte, letter in enumerate(byte_letters())}
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        self._bytes = {
+            i: bytes(to_byte[c] for c in t) for t, i in model["model"]["vocab"].items() if t not in special
+        } | {i: t.encode() for t, i in special.items()}
+
+    def decode(self, ids: list[int]) -> str:
+        """Text of the ids; bytes that are no valid UTF-8 become replacement characters."""
+        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Encoder for one byte-level vocabulary, given as the text of its JSON file."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)
+        self._to_letters = dict(enumerate(byte_letters()))
         vocabulary: dict[str, int] = model["model"]["vocab"]
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self._special = special
@@ -59,9 +73,6 @@ class BytePairCodec:
         ) if special else None
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
         self._ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self._bytes = {
-            i: bytes(to_byte[c] for c in t) for t, i in vocabulary.items() if t not in special
-        } | {i: t.encode() for t, i in special.items()}
         self._letters_of = {i: t for t, i in vocabulary.items()}
         self._tokens = {t: i for t, i in vocabulary.items() if t not in special}
         self._prefixes = {t[:n] for t in self._tokens for n in range(len(t) + 1)}
@@ -199,10 +210,6 @@ class BytePairCodec:
             encoded.append(ids)
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of the ids; bytes that are no valid UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 #: A cut before one blank that stands between two visible characters never splits a pre-token.
 WORD_CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -217,16 +224,16 @@ def words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-CODECS: dict[int, BytePairCodec] = {}
+CODERS: dict[tuple[type, int], Encoder | Decoder] = {}
 
 
-def codec(definition: Broadcast) -> BytePairCodec:
-    """The worker's codec for a broadcast vocabulary, built once for all of its tasks."""
-    key = hash(definition.value)
-    if key not in CODECS:
-        CODECS.clear()
-        CODECS[key] = BytePairCodec(definition.value)
-    return CODECS[key]
+def coder(kind: type, definition: Broadcast) -> Encoder | Decoder:
+    """The worker's encoder or decoder for a broadcast vocabulary, built once for all of its tasks."""
+    key = kind, hash(definition.value)
+    if key not in CODERS:
+        CODERS.clear()
+        CODERS[key] = kind(definition.value)
+    return CODERS[key]
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -241,7 +248,7 @@ def token_ids(text: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(vocabulary)
+        own = coder(Encoder, vocabulary)
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
             for at in range(0, len(texts), TEXTS_AT_ONCE):
@@ -258,7 +265,7 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(vocabulary)
+        own = coder(Decoder, vocabulary)
         for lists in batches:
             flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             sizes = np.where(lists.is_valid().to_numpy(zero_copy_only=False), np.diff(ends), 0)
