@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldvein.plans import analytics, gold, insights, loads, quality, reports, silver
 from goldvein.plans.silver import DEFAULT_AS_OF
-from goldvein.sources.extracts import extract_paths, read_sources
+from goldvein.sources.extracts import find_extracts, read_sources
 from goldvein.sources.warehouse import Warehouse, new_batch_id
 from goldvein.session import checkpoint_root
 from goldvein.streaming import sales_stream
@@ -394,31 +394,31 @@ def bronze_preview(spark, source_dir):
 
 def load_bronze(spark, source_dir):
     """Load the six extracts into bronze; rows, seconds and status per table."""
-    return loads.load_bronze(spark, extract_paths(source_dir))
+    return loads.load_bronze(spark, find_extracts(spark, source_dir))
 
 
 def load_silver(spark, source_dir):
     """Load bronze from the extracts, then publish a new silver batch; rows per silver table."""
-    loads.load_bronze(spark, extract_paths(source_dir))
+    loads.load_bronze(spark, find_extracts(spark, source_dir))
     return loads.load_silver(spark)
 
 
 def publish_gold(spark, source_dir):
     """Load bronze and silver, then materialise the five gold relations; rows per relation."""
-    loads.load_bronze(spark, extract_paths(source_dir))
+    loads.load_bronze(spark, find_extracts(spark, source_dir))
     loads.load_silver(spark)
     return loads.publish_gold(spark, materialize=True)
 
 
 def refresh_warehouse(spark, source_dir):
     """The whole refresh over the extracts of ``source_dir``."""
-    return loads.refresh_warehouse(spark, extract_paths(source_dir))
+    return loads.refresh_warehouse(spark, find_extracts(spark, source_dir))
 
 
 def load_audit(spark, source_dir):
     """Audit rows of one bronze load and one silver load of the extracts."""
     batches = new_batch_id(), new_batch_id()
-    loads.load_bronze(spark, extract_paths(source_dir), batch_id=batches[0])
+    loads.load_bronze(spark, find_extracts(spark, source_dir), batch_id=batches[0])
     loads.load_silver(spark, batch_id=batches[1])
     return loads.load_audit(spark, batch_ids=batches)
 

@@ -129,16 +129,14 @@ def load_silver(
     warehouse: Warehouse | None = None,
     loaded_at=None,
     as_of=DEFAULT_AS_OF,
-    fail_on: str | None = None,
     batch_id: str | None = None,
 ) -> DataFrame:
     """Clean the current bronze tables into six silver tables published together.
 
     All six are written under one new batch folder with one load stamp.  Only
     after the sixth write succeeds is the batch row appended to the audit,
-    which makes the batch current; a failure leaves the previous batch current.
-    ``fail_on`` names a table whose write is made to fail (for testing the
-    all-or-nothing guarantee).
+    which makes the batch current, also for readers of ``silver.<name>``; a
+    failure leaves the previous batch current.
     """
     wh = warehouse or Warehouse(spark)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -149,8 +147,6 @@ def load_silver(
     for name, df in tables.items():
         t0 = time.monotonic()
         try:
-            if name == fail_on:
-                raise RuntimeError(f"write of silver.{name} refused on request")
             location, rows = full_refresh(wh, "silver", name, df, batch)
         except Exception as exc:
             failed = AuditRow(batch, "silver", f"silver.{name}", None, time.monotonic() - t0, FAILED, str(exc))
@@ -160,11 +156,10 @@ def load_silver(
             raise LoadFailed(f"silver load stopped at {name}; previous batch stays current",
                              _result(spark, done + [failed])) from exc
         done.append(AuditRow(batch, "silver", f"silver.{name}", rows, time.monotonic() - t0, SUCCESS, None, location))
+    for name, df in tables.items():
+        wh.register_current("silver", name, df.columns)
     total = AuditRow(batch, "silver", None, sum(r.row_count for r in done), time.monotonic() - started, SUCCESS)
     wh.append_audit(done + [total])
-    for row in done:
-        name = row.table_name.split(".", 1)[1]
-        wh.register("silver", name, row.location, tables[name].schema)
     return _result(spark, done)
 
 

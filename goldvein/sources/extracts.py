@@ -74,11 +74,20 @@ def extract_paths(source_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {name: os.path.join(source_dir, f"{name}.{fmt}") for name in SOURCE_SCHEMAS}
 
 
-def read_sources(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet", verify: bool = True
-) -> dict[str, DataFrame]:
+def find_extracts(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Locations of the six extracts in one folder on any storage Spark reads; each is CSV where such a file exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = extract_paths(source_dir)
+    for name, path in extract_paths(source_dir, "csv").items():
+        location = hadoop.Path(path)
+        if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+            found[name] = path
+    return found
+
+
+def read_sources(spark: SparkSession, source_dir: str, verify: bool = True) -> dict[str, DataFrame]:
     """The six extracts of one folder as typed DataFrames, keyed by table name."""
     return {
-        name: read_extract(spark, path, SOURCE_SCHEMAS[name], fmt, verify)
-        for name, path in extract_paths(source_dir, fmt).items()
+        name: read_extract(spark, path, SOURCE_SCHEMAS[name], verify=verify)
+        for name, path in find_extracts(spark, source_dir).items()
     }

@@ -11,8 +11,9 @@ layer's current content is what the audit names:
 
 Appending audit rows is the commit point.  A run that stops before it leaves
 at most unreferenced folders behind, and a rerun writes new ones, so reruns
-never duplicate rows.  Catalog tables (``bronze.<name>``, ``silver.<name>``,
-``gold.<name>``) are re-pointed at the current folders for SQL users.
+never duplicate rows.  For SQL users, catalog tables (``bronze.<name>``,
+``gold.<name>``) are re-pointed at the current folders, and ``silver.<name>``
+are views that look up the current batch in the audit whenever they are read.
 """
 
 from __future__ import annotations
@@ -118,6 +119,26 @@ class Warehouse:
         return batch, {r["table_name"].split(".", 1)[1]: r["location"] for r in rows}
 
     # ---------------------------------------------------------- catalog
+    def register_current(self, layer: str, table: str, columns: list[str]) -> None:
+        """Make ``layer.table`` a view of its rows in the layer's latest successful batch.
+
+        The batch is looked up in the audit on each read, so the one append that commits a batch
+        switches all tables of the layer together.
+        """
+        name = f"{layer}.{table}"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} AS
+            SELECT {", ".join(f"`{c}`" for c in columns)}
+            FROM parquet.`{self.root}/{layer}/{table}`
+            WHERE CAST(batch AS string) = (
+                SELECT max_by(batch_id, recorded_at) FROM parquet.`{self.audit_path}/*`
+                WHERE layer = '{layer}' AND table_name IS NULL AND status = '{SUCCESS}'
+            )
+        """)
+
     def register(self, layer: str, table: str, location: str, schema=None) -> None:
         """Point the catalog table ``layer.table`` at ``location`` (metadata only; no files are removed).
 

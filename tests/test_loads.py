@@ -71,7 +71,14 @@ def test_csv_extract_binds_by_position(spark, scratch_dir):
     assert [tuple(r) for r in rows] == [("AC_BR", "Accessories", ' "Bike Racks"', "Yes"), ("AC_BC", None, None, "No")]
 
 
-def test_silver_is_all_or_nothing_and_reruns_are_stable(spark, warehouse):
+def silver_by_name(spark):
+    """Load stamps and rows of each silver table, read by its name."""
+    return {
+        name: spark.table(f"silver.{name}").agg(F.max("dwh_create_date"), F.count("*")).first() for name in SOURCE_TABLES
+    }
+
+
+def test_silver_is_all_or_nothing_and_reruns_are_stable(spark, warehouse, monkeypatch):
     loads.load_bronze(spark, sources(), warehouse)
     stamp = dt.datetime(2026, 1, 1, 6, 0, 0)
     first = {r.table_name: r.row_count for r in loads.load_silver(spark, warehouse, loaded_at=stamp).collect()}
@@ -79,8 +86,22 @@ def test_silver_is_all_or_nothing_and_reruns_are_stable(spark, warehouse):
     before = loads.read_silver(spark, warehouse)
     snapshot = {n: df.drop("dwh_create_date") for n, df in before.items()}
 
-    with pytest.raises(loads.LoadFailed):
-        loads.load_silver(spark, warehouse, loaded_at=dt.datetime(2026, 1, 2), fail_on="erp_px_cat_g1v2")
+    by_name = silver_by_name(spark)
+    assert {stamp for stamp, _ in by_name.values()} == {stamp}
+    assert {f"silver.{name}": rows for name, (_, rows) in by_name.items()} == first
+
+    write, seen = loads.full_refresh, []
+
+    def failing_write(wh, layer, table, *rest):
+        seen.append(silver_by_name(spark))
+        if table == "erp_px_cat_g1v2":
+            raise OSError("disk full")
+        return write(wh, layer, table, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(loads.LoadFailed):
+        patch.setattr(loads, "full_refresh", failing_write)
+        loads.load_silver(spark, warehouse, loaded_at=dt.datetime(2026, 1, 2))
+    assert len(seen) == 6 and all(tables == by_name for tables in [*seen, silver_by_name(spark)])
     assert warehouse.current_silver()[0] == batch
     after_failure = loads.read_silver(spark, warehouse)
     for name, df in after_failure.items():
@@ -95,6 +116,19 @@ def test_silver_is_all_or_nothing_and_reruns_are_stable(spark, warehouse):
     assert first["silver.crm_cust_info"] < spark.read.parquet(sources()["crm_cust_info"]).count()
 
 
+def test_jobs_and_loads_take_a_folder_of_csv_files(spark, scratch_dir):
+    from goldvein import jobs
+
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    as_is = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name, path in sources().items():
+        spark.read.parquet(path).write.options(**as_is).csv(f"{folder}/{name}.csv")
+    parquet = os.path.join(data_root(), SMALL)
+    assert jobs.revenue_by_category(spark, folder).collect() == jobs.revenue_by_category(spark, parquet).collect()
+    loaded = {r.table_name: r.row_count for r in jobs.load_bronze(spark, folder).collect()}
+    assert loaded == {f"bronze.{name}": spark.read.parquet(path).count() for name, path in sources().items()}
+
+
 def test_publish_gold_and_refresh(spark, warehouse):
     out = loads.refresh_warehouse(spark, sources(), warehouse, materialize=True).collect()
     stages = [r.stage for r in out]
