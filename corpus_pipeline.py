@@ -23,8 +23,9 @@ from goldvein.session import checkpoint_root
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity, learned from the labelled ones, is below one half."""
-    model = toxicity.fit(queries.labelled_documents(docs, queries.table(spark, folder, "labels"), "toxic"))
-    return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
+    labelled = queries.with_label(docs.select("doc_id", "text"), queries.table(spark, folder, "labels"), "toxic")
+    toxic = toxicity.toxicity(labelled).where("score >= 0.5").select("doc_id")
+    return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

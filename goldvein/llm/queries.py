@@ -33,10 +33,10 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Text and label of the documents that have one."""
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    return docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
+def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``docs`` with their ``label``, null where there is none; the higher one counts if there are several."""
+    known = labels.groupBy("doc_id").agg(F.max(label).alias("label")).dropna()
+    return docs.join(broadcast_if_small(known), "doc_id", "left")
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,12 +56,10 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; every fifth fold is kept from training."""
-    docs = table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = toxic.fit(labelled_documents(docs.where(~held_out), table(spark, folder, "labels"), "toxic"))
-    scored = docs.select(
-        "doc_id", held_out.alias("held_out"), toxic.toxicity(F.col("text"), model).alias("score")
-    )
+    docs = with_label(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"), "toxic")
+    scored = toxic.toxicity(docs.withColumn("label", F.when(~held_out, F.col("label"))))
+    scored = scored.select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
