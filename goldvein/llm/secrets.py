@@ -1,11 +1,12 @@
 """Secrets in texts: known formats, and random-looking strings found by their entropy.
 
 Known formats are password or key assignments, cloud access keys and long hex
-strings. Further candidates are unbroken strings that mix letters and digits. A
-window slides over each; the Shannon entropy of its characters is kept up to
+strings. Further candidates are unbroken strings that mix letters and digits, or
+upper and lower case. A window slides over each; the Shannon entropy of its characters is kept up to
 date from the counts of the character that leaves and the one that enters. The
 string counts as a secret when its most random window passes the limit for its
-character class (hex digits or any letters), unless the allow-list knows it.
+character class (hex digits, letters of one case, letters of both), unless the
+allow-list knows it.
 
 Null and empty texts hold no secret. All work is done by built-in functions.
 """
@@ -24,18 +25,23 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Unbroken strings with a letter and a digit.
+#: Unbroken strings with a letter and a digit, or with letters of both cases.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+    r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+    r"|(?=[A-Z+/_=-]*+[a-z])(?=[a-z+/_=-]*+[A-Z]))[A-Za-z0-9+/_=-]{20,}+"
 )
 WINDOW = 20
-#: Bits per character from which a window looks random: hex digits only, any letters.
-HEX_BITS, LETTER_BITS = 3.0, 3.8
+#: Bits per character from which a window looks random: hex digits, one case with digits, both cases.
+#: Windows of random characters reach 3.36, 3.84 and 4.03 bits on average, with standard deviations
+#: of 0.18, 0.17 and 0.15; each limit lies three of these below its average.
+HEX_BITS, ONE_CASE_BITS, LETTER_BITS = 2.8, 3.3, 3.6
+#: Letters whose case fits no words: neighbouring capitals, and a capital with a single small letter.
+MIXED_UP = r"(?<![A-Za-z])(?=[A-Za-z]*[A-Z]{2})[A-Za-z]*[A-Z][a-z](?![a-z])"
 #: Harmless strings: UUIDs, times, and words or numbers joined by separators.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-][0-9-]+Z?$",
-    r"^=*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
+    rf"^(?!.*{MIXED_UP})=*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
 )
 
 
@@ -81,7 +87,8 @@ def random_strings(text: Column) -> Column:
     """Spans of the strings whose entropy gives them away."""
 
     def is_secret(s: Column) -> Column:
-        limit = F.when(s["value"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(LETTER_BITS)
+        one_case = s["value"].rlike("^([^A-Z]+|[^a-z]+)$")
+        limit = F.when(s["value"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(one_case, ONE_CASE_BITS).otherwise(LETTER_BITS)
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | s["value"].rlike(pattern)
