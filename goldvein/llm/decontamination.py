@@ -8,8 +8,8 @@ character offsets in the original text.
 
 The automaton holds test items only. Their total size is checked: a large test
 set is cut into blocks with an automaton each, and every document meets every
-block. Null texts have no words; items without an id or without words are
-ignored; repeated items count once.
+block. Null texts have no words; items without words are ignored, those
+without an id give hits but are not listed; repeated items count once.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def test_set_blocks(
     items: DataFrame, id_col: str = "item_id", text_col: str = "text", block_chars: int = 8_000_000
 ) -> list[Broadcast]:
     """The test items as broadcast blocks of about ``block_chars`` characters each."""
-    rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).dropna()
+    rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).dropna(subset="text")
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + total // block_chars
     block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
@@ -58,13 +58,13 @@ def test_set_blocks(
     ]
 
 
-def automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton | None:
+def automaton(items: list[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
     """Patterns of all items; each carries its number of words and the items that hold it."""
     owners: dict[tuple[str, ...], set[str]] = defaultdict(set)
     for item, text in items:
         words = normal_words(text)
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners[tuple(words[i : i + window])].add(item)
+            owners[tuple(words[i : i + window])].update([] if item is None else [item])
     if not owners:
         return None
     found = ahocorasick.Automaton()
