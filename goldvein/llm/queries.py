@@ -17,6 +17,8 @@ from goldvein.llm import bpe, decontamination, main_text, personal_data, secrets
 from goldvein.llm import quality as good
 from goldvein.llm import toxicity as toxic
 from goldvein.llm.near_duplicates import near_duplicates
+from goldvein.llm.nearest_vectors import nearest_vectors
+from goldvein.llm.periodic_runs import periodic_runs
 from goldvein.llm.sizes import bound_batches, broadcast_if_small
 from goldvein.llm.vector_duplicates import near_duplicate_vectors
 from goldvein.session import checkpoint_root, cut_lineage
@@ -156,3 +158,28 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in ``docs``: how many, the longest one, and digests of all and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.select("*", longest.alias("longest"), F.concat(F.array_join(lines, "\n"), F.when(F.size(lines) > 0, "\n").otherwise("")).alias("lines"))
+    length, start, period = F.col("longest")["length"], -F.col("longest")["col2"], -F.col("longest")["col3"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one by cosine similarity."""
+    found = nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
