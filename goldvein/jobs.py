@@ -14,7 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldvein.plans import analytics, gold, insights, loads, quality, reports, silver
+from goldvein.plans import (
+    analytics, dashboards, gold, history, insights, loads, quality, recommendations, reconciliation, reports, silver,
+)
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.sources.extracts import find_extracts, read_sources
 from goldvein.sources.warehouse import Warehouse, new_batch_id
@@ -525,6 +527,71 @@ def customer_churn_scores(spark, source_dir):
     return insights.customer_churn_scores(star(spark, source_dir).fact)
 
 
+def product_recommendations(spark, source_dir):
+    """Five products to offer each customer, by their links with what the customer owns."""
+    return recommendations.product_recommendations(star(spark, source_dir).fact)
+
+
+# ------------------------------------------------------- history and margins
+
+def product_version_history(spark, source_dir):
+    """Product dimension with every version and the dates on which it is valid."""
+    s = silver_tables(spark, source_dir)
+    return history.product_version_history(spark, s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
+def category_margin(spark, source_dir):
+    """Yearly gross margin per category at the product cost valid on each order date."""
+    s = silver_tables(spark, source_dir)
+    products = gold.dim_products(spark, s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    versions = history.product_version_history(spark, s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return history.category_margin(s["crm_sales_details"], products, versions)
+
+
+# ------------------------------------------------------------- dashboards
+
+def sales_cube(spark, source_dir):
+    """Sales, orders and customers by year, country and category with every subtotal."""
+    g = star(spark, source_dir)
+    return dashboards.sales_cube(g.fact, g.customers, g.products)
+
+
+def sales_by_country_month(spark, source_dir):
+    """Monthly sales and distinct customers per customer country."""
+    g = star(spark, source_dir)
+    return dashboards.sales_by_country_month(g.fact, g.customers)
+
+
+def shipping_times(spark, source_dir):
+    """Monthly days from order to complete shipment, with split and incomplete orders."""
+    return dashboards.shipping_times(star(spark, source_dir).fact)
+
+
+# ---------------------------------------------------------- reconciliation
+
+def source_conflicts(spark, source_dir):
+    """Customers missing from a source system, or with conflicting gender, birth date or country."""
+    s = silver_tables(spark, source_dir)
+    return reconciliation.source_conflicts(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def check_repeated_sales_lines(spark, source_dir):
+    """Sales lines that the extract holds more than once, with the revenue they may overstate."""
+    return reconciliation.check_repeated_sales_lines(silver_tables(spark, source_dir)["crm_sales_details"])
+
+
+def sales_reconciliation(spark, source_dir):
+    """Turnover of the raw extract against the fact: unchanged, repaired or lost, and without date or owner."""
+    g = star(spark, source_dir)
+    return reconciliation.sales_reconciliation(bronze(spark, source_dir)["crm_sales_details"], g.products, g.customers)
+
+
+def sales_anomalies(spark, source_dir):
+    """Days on which a category's sales break from the four weeks before."""
+    g = star(spark, source_dir)
+    return reconciliation.sales_anomalies(g.fact, g.products)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the extracts registered under their names) for
 # the profiling jobs, generated from the declared schemas.

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Copies of one row that are expanded from a single array.
+COPIES_AT_ONCE = 10_000
+
 
 def derive_validity(df: DataFrame, group: str, start: str, order: Sequence[str], end: str) -> DataFrame:
     """Set ``end`` to the next version's start minus one day; NULL for the latest version.
@@ -22,7 +25,7 @@ def derive_validity(df: DataFrame, group: str, start: str, order: Sequence[str],
     * among rows tied on a start, every row but the last ends the day before
       its own start (its successor starts the same day), and the last one
       ends the day before the next distinct start;
-    * the counted copies are expanded again.
+    * the counted copies are expanded again, in parts of bounded size.
 
     Each join is on (record, start) with one row per key on the right, so
     adaptive execution can split a dominant record across tasks.
@@ -41,9 +44,11 @@ def derive_validity(df: DataFrame, group: str, start: str, order: Sequence[str],
     joined = counted.join(
         per_start, (F.col(group) == F.col("__g")) & F.col(start).eqNullSafe(F.col("__s")), "inner"
     )
-    copies = F.col("__copies").cast("int")
+    copies = F.least(F.lit(COPIES_AT_ONCE), F.col("__copies") - F.col("__done")).cast("int")
     day_before = F.date_sub(F.col(start), 1)
-    is_last = F.struct(*[F.col(c) for c in tie_order]).eqNullSafe(F.col("__last"))
+    is_last = (F.col("__done") == 0) & F.struct(*[F.col(c) for c in tie_order]).eqNullSafe(F.col("__last"))
+    parts = F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))
+    joined = joined.withColumn("__done", F.explode(parts))
     ends = F.when(
         is_last,
         F.concat(F.array_repeat(day_before, copies - 1), F.array(F.date_sub(F.col("__next"), 1))),

@@ -304,7 +304,10 @@ def cumulative_sales(fact: DataFrame, grain: str = "year") -> DataFrame:
 
 
 def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Yearly sales per product name against the name's own mean year and its previous year with sales."""
+    """Yearly sales per product name against the name's own mean year and its previous year.
+
+    Every year with lines counts for the mean, also one whose amounts are all unknown.
+    """
     per_product_year = (
         dated(fact)
         .groupBy(F.year("order_date").alias("order_year"), "product_key")
@@ -315,7 +318,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     by_name = Window.partitionBy("product_name")
     by_name_year = by_name.orderBy("order_year")
     with_avg = yearly.withColumn(
-        "avg_sales", int_div(F.sum("current_sales").over(by_name), F.count("current_sales").over(by_name))
+        "avg_sales", int_div(F.sum("current_sales").over(by_name), F.count("*").over(by_name))
     ).withColumn("py_sales", F.lag("current_sales").over(by_name_year))
     diff_avg = F.col("current_sales") - F.col("avg_sales")
     diff_py = F.col("current_sales") - F.col("py_sales")
@@ -366,11 +369,14 @@ def cost_segments(products: DataFrame) -> DataFrame:
     return _count_by(products.select(cost_band(F.col("cost")).alias("cost_range")), "cost_range", "total_products")
 
 
-def value_segment(lifespan: Column, spend: Column, regular_needs_spend: bool = True) -> Column:
-    """VIP / Regular / New from purchase-history length (months) and spend."""
+def value_segment(lifespan: Column, spend: Column) -> Column:
+    """VIP / Regular / New from purchase-history length (months) and spend; unknown spend is New."""
     long_history = lifespan >= SEGMENT_MIN_LIFESPAN
-    regular = long_history & (spend <= SEGMENT_VIP_SPEND) if regular_needs_spend else long_history
-    return F.when(long_history & (spend > SEGMENT_VIP_SPEND), "VIP").when(regular, "Regular").otherwise("New")
+    return (
+        F.when(long_history & (spend > SEGMENT_VIP_SPEND), "VIP")
+        .when(long_history & (spend <= SEGMENT_VIP_SPEND), "Regular")
+        .otherwise("New")
+    )
 
 
 def customer_segments(fact: DataFrame) -> DataFrame:
@@ -578,7 +584,7 @@ SELECT order_year, product_name, current_sales, avg_sales,
 FROM (
   SELECT order_year, product_name, current_sales,
          CAST(sum(current_sales) OVER (PARTITION BY product_name)
-              // count(current_sales) OVER (PARTITION BY product_name) AS BIGINT) AS avg_sales,
+              // count(*) OVER (PARTITION BY product_name) AS BIGINT) AS avg_sales,
          lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS py_sales
   FROM (
     SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,

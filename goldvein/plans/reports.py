@@ -128,7 +128,7 @@ def report_customers(
         ),
         age.alias("age"),
         age_group(age).alias("age_group"),
-        value_segment(lifespan, sales, regular_needs_spend=False).alias("customer_segment"),
+        value_segment(lifespan, sales).alias("customer_segment"),
         "last_order_date",
         month_boundaries("last_order_date", as_of).cast("int").alias("recency"),
         "total_orders",
@@ -195,7 +195,7 @@ SELECT customer_key, customer_number, customer_name, age,
             WHEN age BETWEEN 30 AND 39 THEN '30-39' WHEN age BETWEEN 40 AND 49 THEN '40-49'
             ELSE '50 and above' END AS age_group,
        CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
-            WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END AS customer_segment,
+            WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment,
        last_order_date,
        CAST(date_diff('month', last_order_date, DATE '2026-01-01') AS INTEGER) AS recency,
        total_orders, total_sales, total_quantity, total_products, lifespan,
