@@ -455,11 +455,12 @@ def _sales_source(source_dir: str) -> str:
 
 
 def stream_sales_ingest(spark, source_dir):
-    """Stream the sales extract into a cleaned silver sales table and return what was written."""
+    """Stream the sales extract into the silver sales table and return the lines this stream added."""
     sink, checkpoint = _stream_folders(spark, "sales_ingest", source_dir)
+    name, warehouse = f"stream-{os.path.basename(sink)}", Warehouse(spark)
     stream = sales_stream.read_sales_stream(spark, _sales_source(source_dir))
-    sales_stream.start_sales_ingest(stream, sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    sales_stream.start_sales_ingest(stream, warehouse, name, checkpoint).awaitTermination()
+    return spark.read.parquet(*warehouse.streamed_sales(name))
 
 
 def stream_sales_violations(spark, source_dir):

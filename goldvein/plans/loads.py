@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldvein.plans import gold, quality, reports, silver
+from goldvein.plans.gold_views import create_gold_views
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.schemas import SOURCE_SCHEMAS
 from goldvein.sources.extracts import read_extract
-from goldvein.sources.warehouse import FAILED, SUCCESS, AUDIT_COLUMNS, AuditRow, Warehouse, new_batch_id
+from goldvein.sources.warehouse import FAILED, SALES, SUCCESS, AUDIT_COLUMNS, AuditRow, Warehouse, new_batch_id
 
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint, seconds double, status string"
 GOLD_RELATIONS = ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products")
@@ -106,6 +107,26 @@ def load_bronze(
     return _result(spark, done)
 
 
+def load_csv_extracts(spark: SparkSession, sources: Mapping[str, str], warehouse: Warehouse | None = None) -> DataFrame:
+    """Load six CSV extracts into ``bronze.<name>`` and report rows and missing values per table.
+
+    An empty field is NULL; every other value arrives unchanged, with its
+    padding, quotes and line breaks. A row with too few or too many fields, or
+    a value that does not fit its type, stops the load at that table like any
+    other failure of :func:`load_bronze`. Missing values are counted in the
+    columns just stored.
+    """
+    wh = warehouse or Warehouse(spark)
+    loaded = load_bronze(spark, sources, wh, fmt="csv").collect()
+    stored = read_bronze(spark, wh)
+
+    def missing(df: DataFrame) -> DataFrame:
+        return df.agg(sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0)).alias("nulls"))
+
+    rows = [(r.table_name, r.row_count, missing(stored[r.table_name.split(".")[1]]).first()["nulls"], r.status) for r in loaded]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, null_count bigint, status string")
+
+
 def read_bronze(spark: SparkSession, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
     """The current bronze tables."""
     wh = warehouse or Warehouse(spark)
@@ -164,13 +185,16 @@ def load_silver(
 
 
 def read_silver(spark: SparkSession, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
-    """The six tables of the current silver batch."""
+    """The six tables of the current silver batch, the sales with the lines streamed since."""
     wh = warehouse or Warehouse(spark)
     batch, current = wh.current_silver()
     if batch is None:
         raise LoadFailed("no successful silver batch", _result(spark, []))
     schemas = silver_schemas(spark)
-    return {name: spark.read.schema(schemas[name]).parquet(current[name]) for name in SOURCE_SCHEMAS}
+    added = {SALES: wh.streamed_sales()}
+    return {
+        name: spark.read.schema(schemas[name]).parquet(current[name], *added.get(name, [])) for name in SOURCE_SCHEMAS
+    }
 
 
 # -------------------------------------------------------------------- gold
@@ -181,44 +205,63 @@ def publish_gold(
     as_of=DEFAULT_AS_OF,
     materialize: bool = True,
 ) -> DataFrame:
-    """Make the star schema and both reports queryable by name over the current silver batch.
-
-    All five relations read the same silver batch.  With ``materialize`` each
-    is written once to a new folder (dimensions first, then the fact from the
-    stored dimensions, then the reports from the stored fact) and
-    ``gold.<name>`` points at it; otherwise they are views evaluated on read.
-    Either way a temporary view ``<name>`` is (re)placed in the session.
+    """Make the star schema and both reports queryable as ``gold.<name>`` over the current silver batch.
+
+    With ``materialize`` each relation is written once to a new folder, all
+    from the same silver batch: dimensions first, then the fact from the
+    stored dimensions, then the reports from the stored fact. The audit row
+    written last makes all five current in one step, so readers never see a
+    report without its fact; a failure leaves the previous ones current.
+    Otherwise the names are views over the silver tables, evaluated on read.
+    Either way they are part of the catalog and outlive the session, and both
+    forms have the same rows.
     """
     wh = warehouse or Warehouse(spark)
     s = read_silver(spark, wh)
-    publish_id = new_batch_id()
-    counts: list[tuple[str, int]] = []
+    batch = new_batch_id()
+    started = time.monotonic()
+    done: list[AuditRow] = []
+
+    def finished(name: str, rows: int, since: float, location: str | None = None) -> None:
+        done.append(AuditRow(batch, "gold", f"gold.{name}", rows, time.monotonic() - since, SUCCESS, None, location))
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        since = time.monotonic()
+        location, rows = full_refresh(wh, "gold", name, df, batch)
+        finished(name, rows, since, location)
+        return spark.read.schema(df.schema).parquet(location)
+
+    try:
         if materialize:
-            location, rows = full_refresh(wh, "gold", name, df, publish_id)
-            counts.append((f"gold.{name}", rows))
-            wh.register("gold", name, location, df.schema)
-            stored = spark.read.schema(df.schema).parquet(location)
+            customers = stored("dim_customers", gold.dim_customers(
+                spark, s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
+            products = stored("dim_products", gold.dim_products(spark, s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+            fact = stored("fact_sales", gold.fact_sales(s["crm_sales_details"], products, customers))
+            reported = [stored("report_customers", reports.report_customers(fact, customers, as_of)),
+                        stored("report_products", reports.report_products(fact, products, as_of))]
         else:
-            stored = df
-            counts.append((f"gold.{name}", stored.count()))
-        stored.createOrReplaceTempView(name)
-        return stored
-
-    customers = publish("dim_customers", gold.dim_customers(
-        spark, s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
-    products = publish("dim_products", gold.dim_products(spark, s["crm_prd_info"], s["erp_px_cat_g1v2"]))
-    fact = publish("fact_sales", gold.fact_sales(s["crm_sales_details"], products, customers))
-    publish("report_customers", reports.report_customers(fact, customers, as_of))
-    publish("report_products", reports.report_products(fact, products, as_of))
-    return spark.createDataFrame(counts, "relation_name string, row_count bigint")
+            create_gold_views(wh, as_of)
+            for name in GOLD_RELATIONS:
+                since = time.monotonic()
+                finished(name, spark.table(f"gold.{name}").count(), since)
+    except Exception as exc:
+        wh.append_audit(done + [AuditRow(batch, "gold", None, None, time.monotonic() - started, FAILED, str(exc))])
+        raise
+    wh.append_audit(done + [
+        AuditRow(batch, "gold", None, sum(r.row_count for r in done), time.monotonic() - started, SUCCESS)
+    ])
+    if materialize:
+        for name, df in zip(GOLD_RELATIONS, [customers, products, fact, *reported], strict=True):
+            wh.register_current("gold", name, df.columns)
+    return spark.createDataFrame([(r.table_name, r.row_count) for r in done], "relation_name string, row_count bigint")
 
 
 def read_gold(spark: SparkSession) -> gold.StarSchema:
-    """The published star schema (session views placed by :func:`publish_gold`)."""
+    """The published star schema, by its catalog names."""
     return gold.StarSchema(
-        customers=spark.table("dim_customers"), products=spark.table("dim_products"), fact=spark.table("fact_sales")
+        customers=spark.table("gold.dim_customers"),
+        products=spark.table("gold.dim_products"),
+        fact=spark.table("gold.fact_sales"),
     )
 
 
@@ -236,7 +279,8 @@ def refresh_warehouse(
     """Bronze load, silver load, silver checks, gold publication and gold checks, in order.
 
     A failed load raises :class:`LoadFailed` and stops the run (the previous
-    silver batch stays readable); check violations are only reported.
+    silver batch stays readable); check violations are only reported. Loads,
+    publication and checks are all recorded in the load audit.
     Returns ``stage, name, row_count`` (rows written, or violations).
     """
     wh = warehouse or Warehouse(spark)
@@ -247,12 +291,18 @@ def refresh_warehouse(
         out.append(("silver", r["table_name"], r["row_count"]))
     stored_silver = read_silver(spark, wh)
     raw_sales = read_bronze(spark, wh)["crm_sales_details"]
-    for r in quality.silver_quality_checks(stored_silver, raw_sales, as_of).collect():
-        out.append(("silver_checks", r["check_name"], r["violation_count"]))
+
+    def check(stage: str, results: DataFrame) -> None:
+        since, batch = time.monotonic(), new_batch_id()
+        found = [(r["check_name"], r["violation_count"]) for r in results.collect()]
+        seconds = time.monotonic() - since
+        wh.append_audit([AuditRow(batch, stage, name, count, seconds, SUCCESS) for name, count in found])
+        out.extend((stage, name, count) for name, count in found)
+
+    check("silver_checks", quality.silver_quality_checks(stored_silver, raw_sales, as_of))
     for r in publish_gold(spark, wh, as_of, materialize).collect():
         out.append(("gold", r["relation_name"], r["row_count"]))
-    for r in quality.gold_quality_checks(read_gold(spark), stored_silver).collect():
-        out.append(("gold_checks", r["check_name"], r["violation_count"]))
+    check("gold_checks", quality.gold_quality_checks(read_gold(spark), stored_silver))
     return spark.createDataFrame(out, "stage string, name string, row_count bigint")
 
 
@@ -280,18 +330,9 @@ def latest_batches(spark: SparkSession, warehouse: Warehouse | None = None, laye
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the extracts registered under their names) for
-# the row counts the publication and the refresh report.
+# the row counts that the publication reports.
 
-def _count_rows_sql(stage: str | None, named: list[tuple[str, str]]) -> str:
-    prefix = f"'{stage}' AS stage, " if stage else ""
-    label = "name" if stage else "relation_name"
-    counter = "row_count"
-    return "\nUNION ALL\n".join(
-        f"SELECT {prefix}'{name}' AS {label}, (SELECT count(*) FROM ({sql})) AS {counter}" for name, sql in named
-    )
-
-
-def _gold_counts(stage: str | None) -> str:
+def _gold_counts() -> str:
     from goldvein.plans.gold import GOLD_RELATIONS_SQL
     from goldvein.plans.silver import SILVER_RELATIONS_SQL
     from goldvein.plans.sqltext import with_relations
@@ -300,28 +341,9 @@ def _gold_counts(stage: str | None) -> str:
     named = [(f"gold.{name}", with_relations(f"SELECT * FROM {name}", star)) for name in GOLD_RELATIONS[:3]]
     named += [("gold.report_customers", reports.REPORT_CUSTOMERS_SQL),
               ("gold.report_products", reports.REPORT_PRODUCTS_SQL)]
-    return _count_rows_sql(stage, named)
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS relation_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in named
+    )
 
 
-def _refresh_sql() -> str:
-    silver_by_source = {
-        "crm_cust_info": silver.SILVER_CUSTOMERS_SQL,
-        "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
-        "crm_sales_details": silver.SILVER_SALES_SQL,
-        "erp_loc_a101": silver.SILVER_LOCATIONS_SQL,
-        "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
-        "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
-    }
-    parts = [
-        _count_rows_sql("bronze", [(f"bronze.{n}", f"SELECT * FROM {n}") for n in SOURCE_SCHEMAS]),
-        _count_rows_sql("silver", [(f"silver.{n}", silver_by_source[n]) for n in SOURCE_SCHEMAS]),
-        quality.SILVER_QUALITY_CHECKS_SQL.replace("SELECT '", "SELECT 'silver_checks' AS stage, '"),
-        _gold_counts("gold"),
-        quality.GOLD_QUALITY_CHECKS_SQL.replace("SELECT '", "SELECT 'gold_checks' AS stage, '"),
-    ]
-    return "SELECT stage, name, row_count FROM (\n" + "\nUNION ALL\n".join(
-        f"SELECT * FROM ({p})" for p in parts) + "\n)"
-
-
-PUBLISH_GOLD_SQL = _gold_counts(None)
-REFRESH_WAREHOUSE_SQL = _refresh_sql()
+PUBLISH_GOLD_SQL = _gold_counts()

@@ -271,20 +271,9 @@ CHECK_PRODUCT_NAME_SPACES_SQL = _over_star("SELECT prd_nm FROM silver_products W
 CHECK_PRODUCT_COST_SQL = _over_star("SELECT prd_cost FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL")
 PRODUCT_LINE_VALUES_SQL = _over_star("SELECT DISTINCT prd_line FROM silver_products")
 CHECK_PRODUCT_DATES_SQL = _over_star("SELECT * FROM silver_products WHERE prd_end_dt < prd_start_dt")
-CHECK_RAW_DUE_DATES_SQL = """
-SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details
-WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101
-"""
 CHECK_SALES_DATE_ORDER_SQL = _over_star(
     "SELECT * FROM silver_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
 )
-CHECK_SALES_ARITHMETIC_SQL = _over_star("""
-SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
-WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price
-   OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
-""")
 CHECK_BIRTHDATES_SQL = _over_star("""
 SELECT DISTINCT bdate FROM silver_demographics WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2026-01-01'
 """)
@@ -323,21 +312,6 @@ def _counts_sql(checks: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-SILVER_QUALITY_CHECKS_SQL = _counts_sql({
-    "check_customer_id": CHECK_CUSTOMER_ID_SQL,
-    "check_customer_key_spaces": CHECK_CUSTOMER_KEY_SPACES_SQL,
-    "check_product_id": CHECK_PRODUCT_ID_SQL,
-    "check_product_name_spaces": CHECK_PRODUCT_NAME_SPACES_SQL,
-    "check_product_cost": CHECK_PRODUCT_COST_SQL,
-    "check_product_dates": CHECK_PRODUCT_DATES_SQL,
-    "check_raw_due_dates": CHECK_RAW_DUE_DATES_SQL,
-    "check_sales_date_order": CHECK_SALES_DATE_ORDER_SQL,
-    "check_sales_arithmetic": CHECK_SALES_ARITHMETIC_SQL.replace(
-        "ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST", ""),
-    "check_birthdates": CHECK_BIRTHDATES_SQL,
-    "check_category_spaces": CHECK_CATEGORY_SPACES_SQL,
-})
-
 GOLD_QUALITY_CHECKS_SQL = _counts_sql({
     "check_dim_customer_key": CHECK_DIM_CUSTOMER_KEY_SQL,
     "check_dim_product_key": CHECK_DIM_PRODUCT_KEY_SQL,

@@ -23,7 +23,11 @@ class ExtractError(ValueError):
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Positional, typed CSV read: one header line skipped, FAILFAST on malformed rows."""
+    """Positional, typed CSV read: one header line skipped, FAILFAST on malformed rows.
+
+    A quoted text may hold line breaks, so a file is read by one task; deliver large extracts as a
+    folder of several files.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -31,6 +35,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

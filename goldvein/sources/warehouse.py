@@ -11,9 +11,13 @@ layer's current content is what the audit names:
 
 Appending audit rows is the commit point.  A run that stops before it leaves
 at most unreferenced folders behind, and a rerun writes new ones, so reruns
-never duplicate rows.  For SQL users, catalog tables (``bronze.<name>``,
-``gold.<name>``) are re-pointed at the current folders, and ``silver.<name>``
+never duplicate rows.  For SQL users, catalog tables ``bronze.<name>`` are
+re-pointed at the current folders, and ``silver.<name>`` and ``gold.<name>``
 are views that look up the current batch in the audit whenever they are read.
+
+Sales lines that a stream adds between two silver loads are batches of their
+own.  They belong to the silver sales table from their audit row on, until the
+next full load, which reads them from the extracts.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ AUDIT_SCHEMA = (
 )
 AUDIT_COLUMNS = ("batch_id", "layer", "table_name", "row_count", "seconds", "status", "error_message")
 SUCCESS, FAILED = "success", "failed"
+#: Audit layer of sales lines that streams add to the silver table of this name.
+STREAMED, SALES = "silver_stream", "crm_sales_details"
 
 
 def new_batch_id() -> str:
@@ -118,26 +124,44 @@ class Warehouse:
         rows = audit.where((F.col("batch_id") == batch) & F.col("table_name").isNotNull()).collect()
         return batch, {r["table_name"].split(".", 1)[1]: r["location"] for r in rows}
 
+    def streamed_sales(self, stream: str | None = None) -> list[str]:
+        """Folders of streamed sales lines: those of one ``stream``, or all since the last full silver load."""
+        audit = self.audit().where(F.col("status") == SUCCESS)
+        added = audit.where(F.col("layer") == STREAMED)
+        if stream is not None:
+            added = added.where(F.col("batch_id").startswith(f"{stream}-"))
+        else:
+            full = audit.where((F.col("layer") == "silver") & F.col("table_name").isNull())
+            last = full.agg(F.max("recorded_at")).first()[0]
+            added = added.where(F.col("recorded_at") > F.lit(last)) if last else added
+        return [r["location"] for r in added.select("location").collect()]
+
     # ---------------------------------------------------------- catalog
     def register_current(self, layer: str, table: str, columns: list[str]) -> None:
         """Make ``layer.table`` a view of its rows in the layer's latest successful batch.
 
         The batch is looked up in the audit on each read, so the one append that commits a batch
-        switches all tables of the layer together.
+        switches all tables of the layer together. Silver sales also hold the streamed lines since then.
         """
+        latest = f"layer = '{layer}' AND table_name IS NULL AND status = '{SUCCESS}'"
+        current = f"array(max_by(batch_id, recorded_at) FILTER (WHERE {latest}))"
+        if (layer, table) == ("silver", SALES):
+            added = f"collect_list(struct(batch_id, recorded_at)) FILTER (WHERE layer = '{STREAMED}' AND status = '{SUCCESS}')"
+            since = f"coalesce(max(recorded_at) FILTER (WHERE {latest}), TIMESTAMP_NTZ '1900-01-01')"
+            current = f"concat({current}, transform(filter({added}, x -> x.recorded_at > {since}), x -> x.batch_id))"
+        self.create_view(layer, table, f"""
+            SELECT {", ".join(f"`{c}`" for c in columns)}
+            FROM parquet.`{self.root}/{layer}/{table}`
+            WHERE array_contains((SELECT {current} FROM parquet.`{self.audit_path}/*`), CAST(batch AS string))
+        """)
+
+    def create_view(self, layer: str, table: str, text: str) -> None:
+        """Make ``layer.table`` a view, in place of an earlier view or catalog table (whose files stay)."""
         name = f"{layer}.{table}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {name} AS
-            SELECT {", ".join(f"`{c}`" for c in columns)}
-            FROM parquet.`{self.root}/{layer}/{table}`
-            WHERE CAST(batch AS string) = (
-                SELECT max_by(batch_id, recorded_at) FROM parquet.`{self.audit_path}/*`
-                WHERE layer = '{layer}' AND table_name IS NULL AND status = '{SUCCESS}'
-            )
-        """)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
 
     def register(self, layer: str, table: str, location: str, schema=None) -> None:
         """Point the catalog table ``layer.table`` at ``location`` (metadata only; no files are removed).

@@ -6,8 +6,9 @@ expressions as the silver batch load, and keeps its progress in a checkpoint
 folder, so a stopped job restarts where it left off: nothing is lost and
 nothing is written twice.
 
-* :func:`start_sales_ingest` appends cleaned lines to a Parquet table (the
-  file sink's commit log gives exactly-once output).
+* :func:`start_sales_ingest` adds cleaned lines to the silver sales table. Each
+  micro-batch is a batch folder of its own that an audit row makes part of the
+  table; one that is run again after a stop finds its audit row and adds nothing.
 * :func:`start_sales_violations` appends one alert row per line and broken rule.
 * :func:`start_monthly_sales` keeps running monthly totals in the streaming
   state store (one row per calendar month, no watermark, so late lines of any
@@ -17,6 +18,7 @@ nothing is written twice.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from goldvein.functions import month_start
 from goldvein.plans.quality import arithmetic_broken
 from goldvein.plans.silver import SILVER_SALES_COLUMNS_SQL, clean_sales_columns
 from goldvein.schemas import CRM_SALES_DETAILS
+from goldvein.sources.warehouse import SALES, STREAMED, SUCCESS, AuditRow, Warehouse
 
 SILVER_SALES_COLUMNS = (
     "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
@@ -55,21 +58,36 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def start_sales_ingest(
-    stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    stream: DataFrame, warehouse: Warehouse, name: str, checkpoint: str,
+    available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append every incoming line, cleaned by the silver rules, to the Parquet table at ``sink``.
+    """Add every incoming line, cleaned by the silver rules, to the warehouse's silver sales table.
 
-    ``dwh_create_date`` is the processing time of the line's micro-batch.
+    The lines can be read as ``silver.crm_sales_details`` at once, next to
+    those of the last full load. The next full load replaces both, so it has to
+    find the streamed lines in its extract. ``name`` marks the stream's batches
+    and stays the same over restarts. ``dwh_create_date`` is the processing
+    time of the line's micro-batch.
     """
     cleaned = clean_sales_columns(stream).withColumn(
         "dwh_create_date", F.current_timestamp().cast("timestamp_ntz")
     )
-    writer = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, processing_time).start(sink)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        marked = f"{name}-{epoch:012d}"
+        if warehouse.streamed_sales(marked):
+            return
+        started = time.monotonic()
+        batch_id = f"{marked}-{uuid.uuid4().hex[:8]}"
+        location = warehouse.table_folder("silver", SALES, batch_id)
+        batch.write.parquet(location)
+        rows = batch.sparkSession.read.parquet(location).count()
+        seconds = time.monotonic() - started
+        warehouse.append_audit([AuditRow(batch_id, STREAMED, f"silver.{SALES}", rows, seconds, SUCCESS, None, location)])
+        warehouse.register_current("silver", SALES, batch.columns)
+
+    writer = cleaned.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def flag_violations(cleaned: DataFrame) -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
+
+from goldvein import jobs
 from goldvein.plans import quality, silver
+from tests.conftest import data_root
 
 D = dt.date
 TS = dt.datetime(2026, 1, 1)
@@ -81,3 +86,11 @@ def test_join_fanout_counts_extract_rows(spark):
     demo = spark.createDataFrame([("aw1",), ("AW1 ",), ("AW2",)], "cid string")
     loc = spark.createDataFrame([("AW1",), ("AW1",), ("AW1",), ("AW3",)], "cid string")
     assert [tuple(r) for r in quality.check_join_fanout(customers, demo, loc).collect()] == [(1, 6)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_counts_are_those_of_the_single_checks(spark, folder):
+    path = os.path.join(data_root(), folder)
+    counts = {r.check_name: r.violation_count for r in jobs.silver_quality_checks(spark, path).collect()}
+    assert len(counts) == 11 and counts["check_raw_due_dates"] > 0 and counts["check_sales_arithmetic"] > 0
+    assert counts == {name: getattr(jobs, name)(spark, path).count() for name in counts}

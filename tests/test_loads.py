@@ -10,8 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from goldvein import jobs
 from goldvein.plans import loads
-from goldvein.schemas import SOURCE_TABLES
+from goldvein.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from goldvein.sources.extracts import extract_paths, read_extract
 from goldvein.sources.warehouse import AuditRow, Warehouse
 from tests.conftest import data_root
@@ -117,8 +118,6 @@ def test_silver_is_all_or_nothing_and_reruns_are_stable(spark, warehouse, monkey
 
 
 def test_jobs_and_loads_take_a_folder_of_csv_files(spark, scratch_dir):
-    from goldvein import jobs
-
     folder = tempfile.mkdtemp(dir=scratch_dir)
     as_is = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for name, path in sources().items():
@@ -136,16 +135,25 @@ def test_publish_gold_and_refresh(spark, warehouse):
     counts = {(r.stage, r.name): r.row_count for r in out}
     assert counts[("gold", "gold.fact_sales")] == counts[("silver", "silver.crm_sales_details")]
     assert counts[("gold_checks", "check_dim_customer_key")] == 0
+    checks = spark.createDataFrame([(n, c) for (stage, n), c in counts.items() if stage == "silver_checks"], "check_name string, violation_count long")
+    alone = jobs.silver_quality_checks(spark, os.path.join(data_root(), SMALL))
+    assert {tuple(r) for r in checks.collect()} == {tuple(r) for r in alone.collect()}
     assert spark.table("gold.report_customers").count() == counts[("gold", "gold.report_customers")]
+    stored = {name: spark.table(f"gold.{name}").collect() for name in loads.GOLD_RELATIONS}
     views = {r.relation_name: r.row_count for r in loads.publish_gold(spark, warehouse, materialize=False).collect()}
     assert views == {k[1]: v for k, v in counts.items() if k[0] == "gold"}
+    another = spark.newSession()
+    for name, rows in stored.items():
+        evaluated = another.table(f"gold.{name}")
+        assert evaluated.columns == list(rows[0].asDict()), name
+        assert sorted(map(repr, evaluated.collect())) == sorted(map(repr, rows)), name
+    recorded = {r["layer"] for r in warehouse.audit().select("layer").distinct().collect()}
+    assert recorded == {"bronze", "silver", "silver_checks", "gold", "gold_checks"}
     audit = loads.load_audit(spark, warehouse, loads.latest_batches(spark, warehouse)).collect()
     assert len(audit) == 14 and {r.status for r in audit} == {"success"}
 
 
 def test_registered_jobs_are_rerun_safe(spark):
-    from goldvein import jobs
-
     folder = os.path.join(data_root(), SMALL)
     first = jobs.stream_sales_ingest(spark, folder).drop("dwh_create_date")
     again = jobs.stream_sales_ingest(spark, folder).drop("dwh_create_date")
@@ -165,3 +173,55 @@ def test_parallel_audit_appends_lose_no_row(spark, warehouse):
     stored = warehouse.audit().collect()
     assert sorted(r.batch_id for r in stored) == sorted(r.batch_id for r in rows)
     assert {len(r.error_message) for r in stored} == {10_000}
+
+
+def csv_extracts(spark, folder, customers):
+    """Six CSV files of which only that of the customers has lines."""
+    paths = extract_paths(folder, "csv")
+    for name, schema in SOURCE_SCHEMAS.items():
+        with open(paths[name], "w", encoding="utf-8", newline="") as handle:
+            handle.write(",".join(schema.names) + "\n" + (customers if name == "crm_cust_info" else ""))
+    return paths
+
+
+def test_csv_text_arrives_unchanged(spark, warehouse, scratch_dir):
+    # Made up for the test: names with padding, quotes, commas and line breaks.
+    customers = (
+        '1," AW1 ","two\nlines, ""quoted""",Øst\\n,,"",2020-01-02\n'
+        '2,aw2 ,"win\r\ndows",  x  ,\'S\',"M",\n2,aw2 ,"win\r\ndows",  x  ,\'S\',"M",\n'
+    )
+    paths = csv_extracts(spark, tempfile.mkdtemp(dir=scratch_dir), customers)
+    loaded = {r.table_name: (r.row_count, r.null_count, r.status) for r in loads.load_csv_extracts(spark, paths, warehouse).collect()}
+    assert loaded == {f"bronze.{t}": (0, 0, "success") for t in SOURCE_TABLES} | {"bronze.crm_cust_info": (3, 4, "success")}
+    rows = sorted(tuple(r) for r in loads.read_bronze(spark, warehouse)["crm_cust_info"].collect())
+    second = (2, "aw2 ", "win\r\ndows", "  x  ", "'S'", "M", None)
+    assert rows == [(1, " AW1 ", 'two\nlines, "quoted"', "Øst\\n", None, None, dt.date(2020, 1, 2)), second, second]
+
+
+@pytest.mark.parametrize("line", ["1,a,b,c,d,e", "1,a,b,c,d,e,2020-01-01,x", "x,a,b,c,d,e,", "1,a,b,c,d,e,2020-13-01", "1"])
+def test_a_malformed_csv_row_stops_its_table(spark, warehouse, scratch_dir, line):
+    paths = csv_extracts(spark, tempfile.mkdtemp(dir=scratch_dir), f"1,a,b,c,d,e,\n{line}\n")
+    with pytest.raises(loads.LoadFailed):
+        loads.load_csv_extracts(spark, paths, warehouse)
+    failed = loads.load_audit(spark, warehouse).where("status = 'failed' AND table_name IS NOT NULL").collect()
+    assert [r.table_name for r in failed] == ["bronze.crm_cust_info"] and failed[0].error_message
+    assert warehouse.current_bronze() == {}
+
+
+def test_gold_switches_in_one_step(spark, warehouse, monkeypatch):
+    loads.load_bronze(spark, sources(), warehouse)
+    loads.load_silver(spark, warehouse)
+    loads.publish_gold(spark, warehouse)
+    by_name = lambda: {name: spark.table(f"gold.{name}").count() for name in loads.GOLD_RELATIONS}
+    before, write = by_name(), loads.full_refresh
+
+    def failing_write(wh, layer, table, df, *rest):
+        assert by_name() == before
+        if table == "report_products":
+            raise OSError("disk full")
+        return write(wh, layer, table, df.limit(1), *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(loads, "full_refresh", failing_write)
+        loads.publish_gold(spark, warehouse)
+    assert by_name() == before and all(before.values())

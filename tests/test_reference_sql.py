@@ -40,16 +40,15 @@ for _name in (
     CASES[_name] = getattr(analytics, _name.upper() + "_SQL")
 for _name in (
     "check_customer_id check_customer_key_spaces marital_status_values check_product_id check_product_name_spaces "
-    "check_product_cost product_line_values check_product_dates check_raw_due_dates check_sales_date_order "
-    "check_sales_arithmetic check_birthdates gender_values country_values check_category_spaces maintenance_values "
-    "check_dim_customer_key check_dim_product_key check_fact_orphans check_join_fanout silver_quality_checks "
+    "check_product_cost product_line_values check_product_dates check_sales_date_order "
+    "check_birthdates gender_values country_values check_category_spaces maintenance_values "
+    "check_dim_customer_key check_dim_product_key check_fact_orphans check_join_fanout "
     "gold_quality_checks"
 ).split():
     CASES[_name] = getattr(quality, _name.upper() + "_SQL")
 
 CASES["bronze_row_counts"] = jobs.BRONZE_ROW_COUNTS_SQL
 CASES["publish_gold"] = loads.PUBLISH_GOLD_SQL
-CASES["refresh_warehouse"] = loads.REFRESH_WAREHOUSE_SQL
 CASES["bronze_profile"] = jobs.BRONZE_PROFILE_SQL
 CASES["dashboard_extract"] = with_relations(gold.DASHBOARD_EXTRACT_SQL, _STAR)
 CASES["stream_monthly_sales"] = sales_stream.STREAM_MONTHLY_SALES_SQL
@@ -60,7 +59,7 @@ for _name in ("category_year_over_year", "customer_cohort_retention", "product_p
 
 # Ordered results whose order is total (ties broken by a key).
 ORDERED = {"sales_by_year_month", "sales_by_month_start", "sales_by_month_label", "cumulative_sales",
-           "cumulative_sales_monthly", "product_performance", "country_values", "check_sales_arithmetic",
+           "cumulative_sales_monthly", "product_performance", "country_values",
            "product_hierarchy", "distinct_countries", "top_products", "bottom_products", "top_customers",
            "fewest_order_customers", "revenue_by_customer", "bronze_profile", "category_year_over_year",
            "customer_cohort_retention", "product_pair_affinity", "monthly_sales_forecast", "stream_monthly_sales"}
