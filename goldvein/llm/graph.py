@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldvein.llm.sizes import in_few_parts
 from goldvein.session import cut_lineage
 
 
@@ -50,22 +51,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = shortened(edges.select("a", "b").dropna().where("a <> b"))
     links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    size = F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    state = links.agg(*size).first()
     while True:
+        rows = 2 * state[0]
+        links = in_few_parts(links, rows)
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low"))
         large = (
             both.join(low, "a").where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
         )
+        large = in_few_parts(large, rows)
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a")
-        links = cut_lineage(
+        stars = (
             small.select("a", F.col("low").alias("b"))
             .union(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
             .distinct()
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        links = cut_lineage(in_few_parts(stars, rows))
+        now = links.agg(*size).first()
         if now == state:
             break
         state = now

@@ -28,15 +28,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldvein.llm.graph import connected_components, roots
-from goldvein.llm.sizes import broadcast_if_small
+from goldvein.llm.sizes import broadcast_if_small, in_few_parts
 from goldvein.session import cut_lineage
 
 CHUNKS, CHUNK_SYMBOLS, ERRORS = 6, 4, 1
 SKETCH = 128
+#: Shingles of the full sets that one block holds at most, but for a single larger set.
+MOST_SHINGLES = 1_000_000
 #: Deviations of the sketch's estimate, at the wanted similarity, that a pair may lie below it.
 MARGIN = 4
 FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,14 +116,15 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+def in_blocks(members: DataFrame, block_size: int, weight: Column | None = None) -> DataFrame:
     """Members (``key``, ``id`` and more) of buckets with several, with the pairs of blocks they take part in.
 
     ``own`` is a member's block and ``block`` numbers the pair. A bucket of up to ``block_size``
-    members is one block.
+    members is one block, or of up to ``MOST_SHINGLES`` by their ``weight``.
     """
-    counts = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    counts = counts.select("key", F.ceil(F.col("n") / block_size).cast("int").alias("blocks"))
+    counts = members.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.lit(0) if weight is None else weight).alias("weight"))
+    blocks = F.ceil(F.greatest(F.col("n") / block_size, F.col("weight") / MOST_SHINGLES))
+    counts = counts.where("n > 1").select("key", blocks.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -195,11 +198,11 @@ def near_by_sketch(least: int, across: bool) -> Compare:
 
 
 def similar_sets(percent: int) -> Compare:
-    """Compares the full sets of a family: links between its groups, as few as connect what is similar."""
+    """Compares the full sets of a family: links between its groups' names, as few as connect what is similar."""
 
     def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, own, groups = (rows[c].to_numpy() for c in ("id", "own", "group"))
-        groups = np.unique(groups, return_inverse=True)[1]
+        names, groups = np.unique(groups, return_inverse=True)
         sets = [np.frombuffer(s, np.uint64) for s in rows["set"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         starts = np.cumsum(sizes) - sizes
@@ -224,8 +227,8 @@ def similar_sets(percent: int) -> Compare:
             held[mine] = False
             for j in others[100 * shared >= percent * (counts + sizes[i] - shared)]:
                 if groups[j] != groups[i]:
-                    a.append(min(ids[i], ids[j]))
-                    b.append(max(ids[i], ids[j]))
+                    a.append(names[groups[i]])
+                    b.append(names[groups[j]])
                     groups[groups == groups[j]] = groups[i]
         return np.array(a, np.int64), np.array(b, np.int64)
 
@@ -261,10 +264,11 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return cut_lineage(wanted.mapInArrow(hashed, "id long, set binary").dropDuplicates(["id"]))
 
 
-def labelled(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``group``, the smallest id that the links connect it to."""
-    found = ids.join(connected_components(links), "id", "left")
-    return cut_lineage(found.select("id", F.coalesce("component", "id").alias("group")))
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id`` and ``group``) after joining those that ``links`` connect, each under its smallest name."""
+    wider = connected_components(links).withColumnRenamed("id", "group")
+    found = groups.join(broadcast_if_small(wider), "group", "left")
+    return found.select("id", F.coalesce("component", "group").alias("group"))
 
 
 def near_duplicates(
@@ -285,24 +289,30 @@ def near_duplicates(
     least = int(SKETCH * share - MARGIN * (SKETCH * share * (1 - share)) ** 0.5)
     prints = cut_lineage(fingerprints(texts, width))
     classes = prints.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys")
+        F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"),
+        F.first("n_shingles").alias("n_shingles"),
     )
     classes = cut_lineage(classes)
-    buckets = cut_lineage(in_blocks(classes.select(F.explode("keys").alias("key"), "id"), block_size))
+    total = classes.count()
+    classes = in_few_parts(classes, total)
+    buckets = in_blocks(classes.select(F.explode("keys").alias("key"), "id"), block_size)
+    buckets = cut_lineage(in_few_parts(buckets, total))
     members = buckets.join(classes.select("id", "sketch"), "id")
 
-    best = cut_lineage(pairs_by_block(members.withColumn("group", F.col("id")), near_by_sketch(least, across=False)))
+    best = pairs_by_block(members.withColumn("group", F.col("id")), near_by_sketch(least, across=False))
+    best = cut_lineage(in_few_parts(best, total))
     ids = best.select(F.col("a").alias("id")).union(best.select("b")).distinct()
-    links = cut_lineage(confirmed(best, shingle_sets(texts, ids, width), percent))
-    groups = labelled(classes.select("id"), links)
+    links = confirmed(best, shingle_sets(texts, ids, width), percent)
+    groups = cut_lineage(merged(classes.select("id", F.col("id").alias("group")), links))
 
     near = pairs_by_block(members.join(groups, "id"), near_by_sketch(least, across=True))
     families = connected_components(near).select(F.col("id").alias("group"), F.col("component").alias("key"))
-    relatives = groups.join(families, "group")
-    blocks = in_blocks(relatives.select("key", "id", "group"), block_size // 2)
+    relatives = groups.join(families, "group").join(classes.select("id", "n_shingles"), "id")
+    relatives = cut_lineage(in_few_parts(relatives, total))
+    blocks = in_blocks(relatives, block_size // 2, F.col("n_shingles")).drop("n_shingles")
     sets = shingle_sets(texts, relatives.select("id"), width)
     more = pairs_by_block(blocks.join(sets, "id"), similar_sets(percent))
-    groups = labelled(classes.select("id"), links.union(more))
+    groups = merged(groups, more)
     by_class = classes.select("digest", "id").join(groups, "id").select("digest", F.col("group").alias("component"))
     return prints.join(by_class, "digest", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")

@@ -12,6 +12,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def in_few_parts(df: DataFrame, rows: int, rows_a_part: int = 50_000, least: int = 8) -> DataFrame:
+    """``df`` in as many partitions as its ``rows`` need.
+
+    Every partition writes files of its own for each shuffle and checkpoint. Small tables that go
+    through many of them would otherwise leave far more bookkeeping than data behind.
+    """
+    return df.coalesce(max(least, rows // rows_a_part))
+
+
 def bound_batches(spark: SparkSession, most_bytes: int = 8_000_000) -> None:
     """Hand texts to Python tasks in batches of a few MB, however long they are, unless the session says otherwise."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
