@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT = 40
+#: Matches that are gathered at a time. Each one copies the list of those before it, so lists stay short.
+TOGETHER = 256
 SPAN_TYPE = "struct<start: bigint, kind: int, end: bigint, value: string, before: string>"
 
 
@@ -35,8 +37,16 @@ def find(text: Column, pattern: str, kind: int) -> Column:
             )
             return F.struct(end.cast("bigint").alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        first = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, add)["spans"]
+        def add_block(state: Column, i: Column) -> Column:
+            block = F.sequence(i, F.least(i + TOGETHER, F.size(found)) - 1)
+            added = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+            return let(added, lambda own: F.struct(
+                own["at"].alias("at"), F.concat(state["blocks"], F.array(own["spans"])).alias("blocks")
+            ))
+
+        first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<array<{SPAN_TYPE}>>").alias("blocks"))
+        starts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(TOGETHER))
+        return F.flatten(F.aggregate(starts, first, add_block)["blocks"])
 
     return let(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),

@@ -366,7 +366,8 @@ def toxicity(docs: DataFrame, calibration_rows: int = 20_000) -> DataFrame:
 
     ``docs`` has a unique ``doc_id``, ``text`` and ``label``: 1 for toxic, 0 for ordinary, null for unknown.
     A quarter of the labelled texts, chosen by their hash so that copies stay together, is kept from
-    the counts; at most ``calibration_rows`` of it fit the logistic curve.
+    the counts; at most ``calibration_rows`` of it, spread over the table by their ids, fit the logistic
+    curve.
     """
     docs = docs.withColumn("kept", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     counted = docs.select("text", F.when(~F.col("kept"), F.col("label")).alias("label"))
@@ -374,7 +375,7 @@ def toxicity(docs: DataFrame, calibration_rows: int = 20_000) -> DataFrame:
     found = figures(docs, cut_lineage(gram_differences(grams)))
     held = (
         found.where(F.col("kept") & F.col("label").isNotNull())
-        .select("expression", "whole", "label").limit(calibration_rows).toPandas()
+        .orderBy(F.xxhash64("doc_id")).limit(calibration_rows).select("expression", "whole", "label").toPandas()
     )
     if held["label"].nunique() == 2:
         weights = fit_logistic(held[["expression", "whole"]].to_numpy(), held["label"].to_numpy())

@@ -72,7 +72,7 @@ def write_archives(
     first = known.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
         F.max("id").alias("refers_to"), F.min("id").alias("low")
     ).where("low < refers_to")
-    revisits = known.join(first, "digest").where("id < refers_to").select("id", "refers_to").distinct()
+    revisits = known.join(first, "digest").where("id < refers_to").select("id", "digest", "refers_to").distinct()
     longest = known.agg(F.max("bytes")).first()[0] or 0
 
     def head(name: str, value: Column) -> Column:
@@ -97,7 +97,7 @@ def write_archives(
     )
     per_file = max(1, min(10_000, file_bytes // (longest + 1000)))
     (
-        rows.join(broadcast_if_small(revisits), "id", "left").select(record.alias("value"))
+        rows.join(broadcast_if_small(revisits), ["id", "digest"], "left").select(record.alias("value"))
         .write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(folder)
     )
 
