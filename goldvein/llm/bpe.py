@@ -76,10 +76,13 @@ class Encoder:
         self._letters_of = {i: t for t, i in vocabulary.items()}
         self._tokens = {t: i for t, i in vocabulary.items() if t not in special}
         self._prefixes = {t[:n] for t in self._tokens for n in range(len(t) + 1)}
-        self._steps: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
         self._halves = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self._ranks.items())}
         self._edges: dict[tuple[int, int], list[tuple[str, int]]] = {}
         self._compatible: dict[int, bool] = {}
+        self._states: dict[str, int] = {"": 0}
+        self._names = [""]
+        self._steps: dict[int, int] = {}
+        self._matches: dict[int, tuple[tuple[int, int], ...]] = {}
         self._known: dict[str, tuple[int, ...]] = {}
         self._older: dict[str, tuple[int, ...]] = {}
 
@@ -96,32 +99,48 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _step(self, seen: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """A step of the suffix automaton: the longest end of ``seen`` that begins a token, and the
-        tokens that end there, the longest first."""
-        state = next(seen[i:] for i in range(len(seen) + 1) if seen[i:] in self._prefixes)
-        ends = (state[i:] for i in range(len(state)))
-        step = state, tuple(
-            (len(t), self._tokens[t]) for t in ends if t in self._tokens and self._merged(t) == [t]
-        )
-        self._steps[seen] = step
-        return step
+    def _step(self, step: int) -> int:
+        """The state of the suffix automaton after a state and a byte: the longest end of what was read
+        that begins a token."""
+        seen = self._names[step >> 8] + self._to_letters[step & 0xFF]
+        name = next(seen[i:] for i in range(len(seen) + 1) if seen[i:] in self._prefixes)
+        state = self._steps[step] = self._states.setdefault(name, len(self._names))
+        if state == len(self._names):
+            self._names.append(name)
+        return state
+
+    def _ending(self, state: int) -> tuple[tuple[int, int], ...]:
+        """Length and id of the tokens that end in a state, the longest first."""
+        name = self._names[state]
+        ends = (name[i:] for i in range(len(name)))
+        found = tuple((len(t), self._tokens[t]) for t in ends if t in self._tokens and self._merged(t) == [t])
+        self._matches[state] = found
+        return found
 
     def _fits(self, pair: int) -> bool:
         """Whether the two tokens stay as they are when their joined bytes are encoded.
 
         Merges happen in the order of their ranks. The tokens fall apart if an end of the left one
-        merges with a beginning of the right one before either is merged within its own token.
+        merges with a beginning of the right one before either is merged within its own token. Undoing
+        the later merge of the two again and again passes through all parts that ever met.
         """
         if len(self._compatible) >= 2 * CACHE_SIZE:
             self._compatible.clear()
-        rank = self._ranks.get
-        never = len(self._ranks)
-        fits = not any(
-            rank((end, start), never) < own and rank((end, start), never) <= other
-            for end, own in self._edge(pair >> 32, 1)
-            for start, other in self._edge(pair & 0xFFFFFFFF, 0)
-        )
+        rank, never = self._ranks.get, len(self._ranks)
+        left, right = self._edge(pair >> 32, 1), self._edge(pair & 0xFFFFFFFF, 0)
+        i = j = 0
+        fits = True
+        while fits:
+            (end, own), (start, other) = left[i], right[j]
+            merged = rank((end, start), never)
+            fits = merged >= own or merged > other
+            undone = left[i + 1][1] if i + 1 < len(left) else -1, right[j + 1][1] if j + 1 < len(right) else -1
+            if undone == (-1, -1):
+                break
+            if undone[0] > undone[1]:
+                i += 1
+            else:
+                j += 1
         self._compatible[pair] = fits
         return fits
 
@@ -151,43 +170,66 @@ class Encoder:
                     unknown.append(text)
         return unknown
 
-    def _learn(self, texts: list[str]) -> None:
-        """Encode the pre-tokens that are new in some texts, in alphabetical order, so that each goes
-        on from the prefix that it shares with the one before."""
-        if len(self._known) > CACHE_SIZE:
-            self._older, self._known = self._known, {}
-        known = self._known
-        parts = {w: PRE_TOKEN.findall(w) for w in self._unknown(set(texts))}
-        steps, compatible, fits = self._steps, self._compatible, self._fits
-        starts, tokens, states, last = [0], [-1], [""], ""
-        for text in sorted(self._unknown({p for own in parts.values() for p in own})):
-            letters = text.encode().decode("latin-1").translate(self._to_letters)
+    def _encode_words(self, texts: list[str]) -> None:
+        """Encode pre-tokens in alphabetical order, so that each goes on from the prefix that it shares
+        with the one before. Last tokens are worked out, and stored, for those prefixes only on which a
+        whole pre-token depends."""
+        known, steps, matches, compatible = self._known, self._steps.get, self._matches.get, self._compatible.get
+        read, states, starts, tokens = b"", [0], [0], [-1]
+        for text in sorted(texts):
+            letters = text.encode()
             shared = 0
-            for a, b in zip(letters, last, strict=False):
+            for a, b in zip(letters, read, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del starts[shared + 1 :], tokens[shared + 1 :], states[shared + 1 :]
-            last, state = letters, states[-1]
-            for end in range(shared + 1, len(letters) + 1):
-                seen = state + letters[end - 1]
-                state, matches = steps.get(seen) or self._step(seen)
-                for length, token in matches:
-                    start = end - length
-                    if start:
-                        pair = tokens[start] << 32 | token
-                        fit = compatible.get(pair)
-                        if not (fits(pair) if fit is None else fit):
-                            continue
-                    starts.append(start)
-                    tokens.append(token)
-                    break
+            read, size = letters, len(letters)
+            del states[shared + 1 :], starts[shared + 1 :], tokens[shared + 1 :]
+            state = states[shared]
+            for byte in letters[shared:]:
+                step = state << 8 | byte
+                state = steps(step) or self._step(step)
                 states.append(state)
-            ids, at = [], len(letters)
+            starts += [-1] * (size - shared)
+            tokens += starts[shared + 1 :]
+            waiting, end = [], size
+            while True:
+                if starts[end] < 0:
+                    state = states[end]
+                    for length, token in matches(state) or self._ending(state):
+                        start = end - length
+                        if start:
+                            if starts[start] < 0:
+                                waiting.append(end)
+                                end = start
+                                break
+                            pair = tokens[start] << 32 | token
+                            fit = compatible(pair)
+                            if not (self._fits(pair) if fit is None else fit):
+                                continue
+                        starts[end], tokens[end] = start, token
+                        break
+                    if starts[end] < 0:
+                        continue
+                if not waiting:
+                    break
+                end = waiting.pop()
+            ids, at = [], size
             while at:
                 ids.append(tokens[at])
                 at = starts[at]
             known[text] = tuple(reversed(ids))
+
+    def _learn(self, texts: list[str]) -> None:
+        """Encode the words that are new in some texts."""
+        if len(self._known) > CACHE_SIZE:
+            self._older, self._known = self._known, {}
+        known = self._known
+        parts = {}
+        for word in self._unknown(set(texts)):
+            letters = word.removeprefix(" ")
+            parts[word] = [word] if letters.isalpha() and max(letters) < "\u0250" else PRE_TOKEN.findall(word)
+        self._encode_words(self._unknown({p for own in parts.values() for p in own}))
         for word, own in parts.items():
             if len(own) > 1:
                 known[word] = tuple(chain.from_iterable(map(known.__getitem__, own)))
@@ -213,7 +255,8 @@ class Encoder:
 
 #: A cut before one blank that stands between two visible characters never splits a pre-token.
 WORD_CUT = re.compile(r"(?<=\S)(?= \S)")
-LOOSE_BLANK = re.compile(r" \s|\s |\A | \Z")
+#: A blank next to another blank or at an end of the text.
+LOOSE_BLANK = re.compile(r" (?:\s|\Z|(?<=\s )|(?<=\A ))")
 
 
 def words(text: str) -> list[str]:
