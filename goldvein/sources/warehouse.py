@@ -17,7 +17,9 @@ are views that look up the current batch in the audit whenever they are read.
 
 Sales lines that a stream adds between two silver loads are batches of their
 own.  They belong to the silver sales table from their audit row on, until the
-next full load, which reads them from the extracts.
+next full load, which reads them from the extracts. Order changes write the
+sales table anew under a batch of their own, which stands in for the sales of
+the last full load, and for what was streamed before it, in the same way.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ AUDIT_COLUMNS = ("batch_id", "layer", "table_name", "row_count", "seconds", "sta
 SUCCESS, FAILED = "success", "failed"
 #: Audit layer of sales lines that streams add to the silver table of this name.
 STREAMED, SALES = "silver_stream", "crm_sales_details"
+#: Audit layer of silver sales tables that were written anew with changed orders.
+CHANGED = "silver_changes"
 
 
 def new_batch_id() -> str:
@@ -122,16 +126,21 @@ class Warehouse:
         if batch is None:
             return None, {}
         rows = audit.where((F.col("batch_id") == batch) & F.col("table_name").isNotNull()).collect()
-        return batch, {r["table_name"].split(".", 1)[1]: r["location"] for r in rows}
+        folders = {r["table_name"].split(".", 1)[1]: r["location"] for r in rows}
+        changed = self.audit().where((F.col("layer") == CHANGED) & (F.col("status") == SUCCESS))
+        newest = changed.where(F.col("recorded_at") > max(r["recorded_at"] for r in rows)).agg(
+            F.max_by("location", "recorded_at").alias("location")
+        ).first()["location"]
+        return batch, folders | ({SALES: newest} if newest else {})
 
     def streamed_sales(self, stream: str | None = None) -> list[str]:
-        """Folders of streamed sales lines: those of one ``stream``, or all since the last full silver load."""
+        """Folders of streamed sales lines: those of one ``stream``, or all since the sales table was last written as a whole."""
         audit = self.audit().where(F.col("status") == SUCCESS)
         added = audit.where(F.col("layer") == STREAMED)
         if stream is not None:
             added = added.where(F.col("batch_id").startswith(f"{stream}-"))
         else:
-            full = audit.where((F.col("layer") == "silver") & F.col("table_name").isNull())
+            full = audit.where(((F.col("layer") == "silver") & F.col("table_name").isNull()) | (F.col("layer") == CHANGED))
             last = full.agg(F.max("recorded_at")).first()[0]
             added = added.where(F.col("recorded_at") > F.lit(last)) if last else added
         return [r["location"] for r in added.select("location").collect()]
@@ -144,6 +153,8 @@ class Warehouse:
         switches all tables of the layer together. Silver sales also hold the streamed lines since then.
         """
         latest = f"layer = '{layer}' AND table_name IS NULL AND status = '{SUCCESS}'"
+        if (layer, table) == ("silver", SALES):
+            latest = f"({latest} OR layer = '{CHANGED}' AND status = '{SUCCESS}')"
         current = f"array(max_by(batch_id, recorded_at) FILTER (WHERE {latest}))"
         if (layer, table) == ("silver", SALES):
             added = f"collect_list(struct(batch_id, recorded_at)) FILTER (WHERE layer = '{STREAMED}' AND status = '{SUCCESS}')"
