@@ -32,7 +32,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded words, and half of the token pairs, that a Python worker remembers before it starts anew.
-CACHE_SIZE = 120_000
+CACHE_SIZE = 200_000
 TEXTS_AT_ONCE = 500
 
 
