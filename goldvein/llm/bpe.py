@@ -3,8 +3,9 @@
 A pre-token is encoded by dynamic programming over its prefixes. Merging is
 deterministic, so every prefix has exactly one encoding and therefore one last
 token. A suffix automaton over the vocabulary, built as far as the texts need
-it, lists the tokens that end at a position; the one that is compatible with the last token of the prefix
-before it is stored, and following the stored tokens back gives the ids.
+it, lists the tokens that end at a position; the one that is compatible with the
+last token of the prefix before it is stored, for each prefix on which the whole
+depends, and following the stored tokens back gives the ids.
 
 ``token_ids`` and ``decoded_text`` are column functions, so all other columns,
 whatever their names, pass through untouched. A null text is an empty text and
