@@ -152,6 +152,16 @@ def test_recommendations_equal_a_plain_version(spark):
         assert sorted((r.customer_key, r.position, r.product_key, round(r.score, 9)) for r in found) == plain_recommendations(rows, n, min_orders)
 
 
+def test_recommendations_over_many_blocks_of_links_make_no_row_per_candidate(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "LINKS_AT_ONCE", 4)
+    rows = [(str(order), customer, item, None, 1, 1) for order in range(12) for customer in [order % 4]
+            for item in (order * 5 % 9, (order * 7 + 1) % 9, order * order % 9)]
+    ranked = recommendations.product_recommendations(lines(spark, *rows), 5, 1)
+    assert "Join" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    found = sorted((r.customer_key, r.position, r.product_key, round(r.score, 9)) for r in ranked.collect())
+    assert found == plain_recommendations(rows, 5, 1) and found
+
+
 def test_every_subtotal_of_the_cube_counts_its_own_lines(spark):
     rows = [
         ("1", 1, 1, D(2020, 1, 1), 10, 1), ("1", 2, 1, D(2020, 1, 1), 20, 2), ("1", 1, 2, D(2021, 1, 1), None, None),
