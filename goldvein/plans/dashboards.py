@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldvein.functions import month_start
 from goldvein.plans.analytics import dated
 from goldvein.session import cut_lineage
 
-CUBE_LEVELS = ("order_year", "country", "category")
+#: Where year, country and category stand in the number of a cube's cell, and the bits each of them takes.
+CELL_PARTS = {"order_year": (48, 14), "country": (24, 24), "category": (0, 24)}
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, numbered from 2; 1 is kept for a missing value."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return values.withColumn(f"{column}_number", (F.row_number().over(Window.orderBy(column)) + 1).cast("long"))
+
+
+def cells_and_subtotals(cells: Column) -> Column:
+    """An array of cell numbers with all subtotals that cover them, each once; 0 in a part means all its values."""
+    parts = [((1 << bits) - 1) << shift for shift, bits in CELL_PARTS.values()]
+    masks = [sum(kept) for n in range(len(parts) + 1) for kept in combinations(parts, n)]
+    under = lambda mask: F.transform(cells, lambda cell: cell.bitwiseAND(F.lit(mask).cast("long")))
+    return F.array_distinct(F.flatten(F.array(*[under(mask) for mask in masks])))
 
 
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -19,40 +36,54 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     customers are counted exactly on every level: a subtotal counts an order
     with two categories once.
 
-    A cube copies its input once per level, eight times here, so the dated
-    lines are first reduced to one row per order, customer and category and
-    stored; customers are counted from a still smaller table.
+    Each combination of year, country and category is a cell with a number.
+    The dated lines are first reduced to one row per order, customer and cell
+    and stored. For the distinct counts, the few cells of an order or customer
+    are gathered and turned into the subtotals that it counts for, so no row
+    is copied for each level and shuffled again.
     """
-    lines = dated(fact).select(
-        F.year("order_date").cast("int").alias("order_year"),
-        "product_key", "customer_key", "order_number",
-        F.col("sales_amount").cast("long").alias("sales"),
-        F.col("quantity").cast("long").alias("quantity"),
-    )
+    countries, categories = numbered(customers, "country"), numbered(products, "category")
+    country_of = customers.select("customer_key", "country").join(countries, "country", "left").drop("country")
+    category_of = products.select("product_key", "category").join(categories, "category", "left").drop("category")
+    placed = lambda part, number: F.shiftleft(F.coalesce(number, F.lit(1)).cast("long"), CELL_PARTS[part][0])
     per_order = cut_lineage(
-        lines.join(products.select("product_key", "category"), "product_key", "left")
-        .groupBy("order_year", "category", "customer_key", "order_number")
-        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
-        .join(customers.select("customer_key", "country"), "customer_key", "left")
+        dated(fact)
+        .join(category_of, "product_key", "left")
+        .groupBy(
+            (placed("order_year", F.year("order_date")) + placed("category", F.col("category_number"))).alias("cell"),
+            "customer_key", "order_number",
+        )
+        .agg(F.sum(F.col("sales_amount").cast("long")).alias("sales"), F.sum(F.col("quantity").cast("long")).alias("quantity"))
+        .join(country_of, "customer_key", "left")
+        .withColumn("cell", F.col("cell") + placed("country", F.col("country_number")))
+        .drop("country_number")
     )
-    totals = per_order.cube(*CUBE_LEVELS).agg(
-        F.grouping_id().alias("level"),
-        F.sum("sales").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.lit(None).cast("long").alias("total_customers"),
+    totals = (
+        per_order.groupBy("cell")
+        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+        .select(F.explode(cells_and_subtotals(F.array("cell"))).alias("cell"), "sales", "quantity")
+        .groupBy("cell")
+        .agg(F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
     )
-    buyers = per_order.select(*CUBE_LEVELS, "customer_key").distinct().cube(*CUBE_LEVELS).agg(
-        F.grouping_id().alias("level"),
-        *[F.lit(None).cast("long").alias(c) for c in ("total_sales", "total_quantity", "total_orders")],
-        F.count_distinct("customer_key").alias("total_customers"),
+
+    def distinct(column: str, name: str) -> DataFrame:
+        held = per_order.where(F.col(column).isNotNull()).groupBy(column).agg(F.collect_set("cell").alias("cells"))
+        counted = held.select(F.explode(cells_and_subtotals(F.col("cells"))).alias("cell"))
+        return counted.groupBy("cell").agg(F.count(F.lit(1)).alias(name))
+
+    cube = totals.join(distinct("order_number", "total_orders"), "cell", "left").join(
+        distinct("customer_key", "total_customers"), "cell", "left"
     )
-    measures = ("total_sales", "total_quantity", "total_orders", "total_customers")
+    number = lambda part: F.shiftright("cell", CELL_PARTS[part][0]).bitwiseAND(F.lit((1 << CELL_PARTS[part][1]) - 1).cast("long"))
     return (
-        totals.unionByName(buyers)
-        .groupBy("level", *CUBE_LEVELS)
-        .agg(*[F.max(c).alias(c) for c in measures])
-        .select(*CUBE_LEVELS, *measures)
+        cube.withColumns({"country_number": number("country"), "category_number": number("category")})
+        .join(countries, "country_number", "left")
+        .join(categories, "category_number", "left")
+        .select(
+            F.nullif(number("order_year").cast("int"), F.lit(0)).alias("order_year"),
+            "country", "category", "total_sales", "total_quantity",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total_orders", "total_customers")],
+        )
     )
 
 

@@ -193,6 +193,13 @@ def test_country_months_add_up_to_the_months(spark):
     assert {tuple(r) for r in per_country.collect()} == {tuple(r) for r in months.collect()}
 
 
+def test_the_cube_copies_no_row_for_each_level(spark):
+    members = spark.createDataFrame([(1, 1, "Peru")], CUSTOMERS), spark.createDataFrame([(1, "", "", "Tents")], PRODUCTS)
+    cube = dashboards.sales_cube(lines(spark, ("1", 1, 1, D(2020, 1, 1), 10, 1)), *members)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    assert cube.count() == 8
+
+
 def test_shipping_times(spark):
     day = lambda n: D(2020, 1, 1) + dt.timedelta(n)
     rows = [(f"o{n}", day(0), day(n)) for n in (3, 4, 5, 9)]
