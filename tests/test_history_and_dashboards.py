@@ -154,7 +154,7 @@ def test_recommendations_equal_a_plain_version(spark):
 
 def test_recommendations_over_many_blocks_of_links_make_no_row_per_candidate(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "LINKS_AT_ONCE", 4)
-    rows = [(str(order), customer, item, None, 1, 1) for order in range(12) for customer in [order % 4]
+    rows = [(str(order), item, customer, None, 1, 1) for order in range(12) for customer in [order % 4]
             for item in (order * 5 % 9, (order * 7 + 1) % 9, order * order % 9)]
     ranked = recommendations.product_recommendations(lines(spark, *rows), 5, 1)
     assert "Join" not in ranked._jdf.queryExecution().optimizedPlan().toString()
