@@ -17,7 +17,8 @@ from goldvein.plans import gold, quality, reports, silver
 from goldvein.plans.gold_views import create_gold_views
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.schemas import SOURCE_SCHEMAS
-from goldvein.sources.extracts import read_extract
+from goldvein.session import fit_tasks
+from goldvein.sources.extracts import read_extract, stored_bytes
 from goldvein.sources.warehouse import FAILED, SALES, SUCCESS, AUDIT_COLUMNS, AuditRow, Warehouse, new_batch_id
 
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint, seconds double, status string"
@@ -85,6 +86,7 @@ def load_bronze(
     loaded, the failure is audited and :class:`LoadFailed` is raised.
     """
     wh = warehouse or Warehouse(spark)
+    fit_tasks(spark, stored_bytes(spark, sources.values()))
     spark.sql("CREATE NAMESPACE IF NOT EXISTS bronze")
     batch = batch_id or new_batch_id()
     done: list[AuditRow] = []

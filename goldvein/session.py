@@ -17,6 +17,35 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizes that keep the rows of one task, and so its memory, the same however large the input is.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+BYTES_A_PARTITION = 2_000_000
+MOST_PARTITIONS = 10_000
+
+
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have shuffles begin with as many partitions as ``input_bytes`` of Parquet or CSV need, and bound what a task reads.
+
+    With a fixed number of partitions, each of them grows with the input.
+    Adaptive execution joins partitions that prove small but cannot divide
+    those of an aggregation, so it has to start from enough of them. Sizes
+    that the session sets itself stay, and so does a larger number of
+    partitions.
+    """
+    given = spark.conf.getAll
+    for key, value in TASK_SIZES.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    needed = min(MOST_PARTITIONS, input_bytes // BYTES_A_PARTITION)
+    if needed > int(given.get(INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 def build_session(master: str | None = None, app_name: str = "goldvein", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the warehouse settings applied."""
     builder = SparkSession.builder.appName(app_name)

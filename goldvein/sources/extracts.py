@@ -10,12 +10,14 @@ fail on a value that does not fit).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goldvein.schemas import SOURCE_SCHEMAS
+from goldvein.session import fit_tasks
 
 
 class ExtractError(ValueError):
@@ -90,9 +92,16 @@ def find_extracts(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return found
 
 
+def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Size of the files at or under ``paths``, on any storage Spark reads; a missing path has none."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    locations = [hadoop.Path(path) for path in paths]
+    stores = [(location.getFileSystem(conf), location) for location in locations]
+    return sum(store.getContentSummary(location).getLength() for store, location in stores if store.exists(location))
+
+
 def read_sources(spark: SparkSession, source_dir: str, verify: bool = True) -> dict[str, DataFrame]:
-    """The six extracts of one folder as typed DataFrames, keyed by table name."""
-    return {
-        name: read_extract(spark, path, SOURCE_SCHEMAS[name], verify=verify)
-        for name, path in find_extracts(spark, source_dir).items()
-    }
+    """The six extracts of one folder as typed DataFrames, keyed by table name; the session's tasks are fitted to their size."""
+    paths = find_extracts(spark, source_dir)
+    fit_tasks(spark, stored_bytes(spark, paths.values()))
+    return {name: read_extract(spark, path, SOURCE_SCHEMAS[name], verify=verify) for name, path in paths.items()}
