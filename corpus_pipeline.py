@@ -53,12 +53,12 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = bpe.broadcast_vocabulary(spark, path)
-    ids = docs.select("doc_id", "text", bpe.token_ids(F.col("text"), vocabulary).alias("token_ids"))
-    return ids.select(
+    coded = docs.select("doc_id", "text", bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    return coded.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decoded_text(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("decodes"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 

@@ -7,7 +7,7 @@ it, lists the tokens that end at a position; the one that is compatible with the
 last token of the prefix before it is stored, for each prefix on which the whole
 depends, and following the stored tokens back gives the ids.
 
-``token_ids`` and ``decoded_text`` are column functions, so all other columns,
+``token_ids``, ``decoded_text`` and ``round_trip`` are column functions, so all other columns,
 whatever their names, pass through untouched. A null text is an empty text and
 has no ids; a null list of ids decodes to an empty text.
 """
@@ -268,16 +268,17 @@ def words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-CODERS: dict[tuple[type, int], Encoder | Decoder] = {}
+CODERS: dict[tuple[int, type], Encoder | Decoder] = {}
 
 
 def coder(kind: type, definition: Broadcast) -> Encoder | Decoder:
     """The worker's encoder or decoder for a broadcast vocabulary, built once for all of its tasks."""
-    key = kind, hash(definition.value)
-    if key not in CODERS:
+    vocabulary = hash(definition.value)
+    if any(known != vocabulary for known, _ in CODERS):
         CODERS.clear()
-        CODERS[key] = kind(definition.value)
-    return CODERS[key]
+    if (vocabulary, kind) not in CODERS:
+        CODERS[vocabulary, kind] = kind(definition.value)
+    return CODERS[vocabulary, kind]
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -287,6 +288,23 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def encoded(own: Encoder, texts: pa.Array) -> pa.ListArray:
+    """Ids of each text; a null has none."""
+    ids, ends = array("i"), array("i", [0])
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for found in own.encode([t.as_py() or "" for t in texts[at : at + TEXTS_AT_ONCE]]):
+            ids.extend(found)
+            ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def decoded(own: Decoder, lists: pa.ListArray) -> pa.Array:
+    """Text of each list of ids; that of a null is empty."""
+    flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sizes = np.where(lists.is_valid().to_numpy(zero_copy_only=False), np.diff(ends), 0)
+    return pa.array((own.decode(flat[at : at + n].tolist()) for at, n in zip(ends, sizes, strict=False)), pa.string())
+
+
 def token_ids(text: Column, vocabulary: Broadcast) -> Column:
     """Ids of each text as ``array<int>``."""
 
@@ -294,12 +312,7 @@ def token_ids(text: Column, vocabulary: Broadcast) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = coder(Encoder, vocabulary)
         for texts in batches:
-            ids, ends = array("i"), array("i", [0])
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                for found in own.encode([t.as_py() or "" for t in texts[at : at + TEXTS_AT_ONCE]]):
-                    ids.extend(found)
-                    ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            yield encoded(own, texts)
 
     return encode(text)
 
@@ -311,10 +324,23 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = coder(Decoder, vocabulary)
         for lists in batches:
-            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            sizes = np.where(lists.is_valid().to_numpy(zero_copy_only=False), np.diff(ends), 0)
-            yield pa.array(
-                (own.decode(flat[at : at + n].tolist()) for at, n in zip(ends, sizes, strict=False)), pa.string()
-            )
+            yield decoded(own, lists)
 
     return decode(ids)
+
+
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """``ids`` of each text and the text (``decoded``) that they give again.
+
+    One Python worker does both. ``decoded_text`` of ``token_ids`` takes two for each task, which pass
+    all ids between them.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = coder(Encoder, vocabulary), coder(Decoder, vocabulary)
+        for texts in batches:
+            ids = encoded(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, decoded(decoder, ids)], ["ids", "decoded"])
+
+    return code(text)

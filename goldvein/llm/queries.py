@@ -45,14 +45,12 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a public byte-level vocabulary and decode it again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = bpe.broadcast_vocabulary(spark, path)
-    encoded = table(spark, folder, "documents").select(
-        "doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids")
-    )
-    return encoded.select(
+    coded = table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
