@@ -18,6 +18,8 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -268,24 +270,30 @@ def words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-CODERS: dict[tuple[int, type], Encoder | Decoder] = {}
+@dataclass
+class Vocabulary:
+    """The text of a vocabulary's JSON file, with the encoder and decoder that are built from it when first used.
 
+    A Python worker keeps them from task to task for as long as it keeps the broadcast vocabulary. The
+    first task that does other work frees them, so they take no memory from later steps.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition)
 
-def coder(kind: type, definition: Broadcast) -> Encoder | Decoder:
-    """The worker's encoder or decoder for a broadcast vocabulary, built once for all of its tasks."""
-    vocabulary = hash(definition.value)
-    if any(known != vocabulary for known, _ in CODERS):
-        CODERS.clear()
-    if (vocabulary, kind) not in CODERS:
-        CODERS[vocabulary, kind] = kind(definition.value)
-    return CODERS[vocabulary, kind]
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self.definition)
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The vocabulary file (a few MB, whatever the corpus) for all executors."""
     bound_batches(spark)
     with open(path, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(Vocabulary(f.read()))
 
 
 def encoded(own: Encoder, texts: pa.Array) -> pa.ListArray:
@@ -310,9 +318,9 @@ def token_ids(text: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = coder(Encoder, vocabulary)
         for texts in batches:
-            yield encoded(own, texts)
+            yield encoded(vocabulary.value.encoder, texts)
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
@@ -322,9 +330,9 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = coder(Decoder, vocabulary)
         for lists in batches:
-            yield decoded(own, lists)
+            yield decoded(vocabulary.value.decoder, lists)
+            pa.default_memory_pool().release_unused()
 
     return decode(ids)
 
@@ -338,9 +346,11 @@ def round_trip(text: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded string")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = coder(Encoder, vocabulary), coder(Decoder, vocabulary)
+        own = vocabulary.value
         for texts in batches:
-            ids = encoded(encoder, texts)
-            yield pa.StructArray.from_arrays([ids, decoded(decoder, ids)], ["ids", "decoded"])
+            ids = encoded(own.encoder, texts)
+            yield pa.StructArray.from_arrays([ids, decoded(own.decoder, ids)], ["ids", "decoded"])
+            del texts, ids
+            pa.default_memory_pool().release_unused()
 
     return code(text)
