@@ -35,8 +35,9 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded words, and half of the token pairs, that a Python worker remembers before it starts anew.
-CACHE_SIZE = 200_000
-TEXTS_AT_ONCE = 500
+CACHE_SIZE = 150_000
+#: Texts that are held as words at once, and rows whose results are held at once.
+TEXTS_AT_ONCE, ROWS_AT_ONCE = 50, 500
 
 
 def byte_letters() -> list[str]:
@@ -296,6 +297,14 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(Vocabulary(f.read()))
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, ``ROWS_AT_ONCE`` at a time; Arrow memory is given back after each part."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+            pa.default_memory_pool().release_unused()
+
+
 def encoded(own: Encoder, texts: pa.Array) -> pa.ListArray:
     """Ids of each text; a null has none."""
     ids, ends = array("i"), array("i", [0])
@@ -318,9 +327,8 @@ def token_ids(text: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_parts(batches):
             yield encoded(vocabulary.value.encoder, texts)
-            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
@@ -330,9 +338,8 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
+        for lists in in_parts(batches):
             yield decoded(vocabulary.value.decoder, lists)
-            pa.default_memory_pool().release_unused()
 
     return decode(ids)
 
@@ -347,10 +354,9 @@ def round_trip(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("ids array<int>, decoded string")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary.value
-        for texts in batches:
+        for texts in in_parts(batches):
             ids = encoded(own.encoder, texts)
             yield pa.StructArray.from_arrays([ids, decoded(own.decoder, ids)], ["ids", "decoded"])
             del texts, ids
-            pa.default_memory_pool().release_unused()
 
     return code(text)
